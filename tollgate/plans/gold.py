@@ -110,3 +110,8 @@ def avg_passengers_by_hour(
     spark: SparkSession, tables_dir: str, start: str = taxi.MAY_START, end: str = taxi.MAY_END
 ) -> DataFrame:
     return may_hourly_passengers(silver_rows(spark, tables_dir), start, end).orderBy("pickup_hour")
+
+
+def silver_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Ten Silver rows for a person to look at, in a repeatable order."""
+    return S.preview_rows(silver_rows(spark, tables_dir), n, order_by=[taxi.PICKUP, "source_file", "total_amount"])

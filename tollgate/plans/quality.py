@@ -9,7 +9,7 @@ from tollgate.functions.rules import equal_to
 from tollgate.functions.time import month_label
 from tollgate.operators import quality as Q
 from tollgate.plans import taxi
-from tollgate.plans.flow import bronze_rows, silver_from_bronze, validated_rows
+from tollgate.plans.flow import bronze_rows, validated_rows
 
 
 def validate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,11 +22,6 @@ def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.rejected_rows(validated_rows(spark, tables_dir))
 
 
-def silver_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows (approved Bronze rows with the quality run stamped)."""
-    return silver_from_bronze(bronze_rows(spark, tables_dir))
-
-
 def rule_violation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per Bronze row and rule it breaks."""
     return Q.violation_rows(
@@ -120,3 +115,45 @@ def layer_balance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
             & (F.coalesce("gold_trips", F.lit(0)) == F.col("approved_records"))
         ).alias("balanced"),
     )
+
+
+def _violating(spark: SparkSession, tables_dir: str, rule_name: str) -> DataFrame:
+    """Bronze rows that break one named rule of the built-in set."""
+    rule = next(r for r in taxi.trip_rules() if r.name == rule_name)
+    return bronze_rows(spark, tables_dir).where(rule.violation)
+
+
+def vendor_id_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violating(spark, tables_dir, "vendor_id_null")
+
+
+def pickup_datetime_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violating(spark, tables_dir, "pickup_datetime_null")
+
+
+def dropoff_datetime_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violating(spark, tables_dir, "dropoff_datetime_null")
+
+
+def passenger_count_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violating(spark, tables_dir, "passenger_count_null")
+
+
+def passenger_count_negative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violating(spark, tables_dir, "passenger_count_negative")
+
+
+def total_amount_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violating(spark, tables_dir, "total_amount_null")
+
+
+def total_amount_negative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violating(spark, tables_dir, "total_amount_negative")
+
+
+def dropoff_before_or_equal_pickup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violating(spark, tables_dir, "dropoff_before_or_equal_pickup")
+
+
+def pickup_outside_expected_period_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violating(spark, tables_dir, "pickup_outside_expected_period")
