@@ -140,21 +140,36 @@ def rolling_daily_trips(
 
 
 def exact_percentiles(
-    df: DataFrame, bucket: Column, bucket_name: str, value: Column, qs: Sequence[float], names: Sequence[str]
+    df: DataFrame,
+    bucket: Column,
+    bucket_name: str,
+    value: Column,
+    qs: Sequence[tuple[int, int]],
+    names: Sequence[str],
 ) -> DataFrame:
-    """Per bucket: the smallest value d with at least ``q * n`` values ``<= d``.
-
-    ``percentile_disc`` keeps a map of distinct values and their counts per
-    group, merged from per-task partial maps, so its memory follows the number
-    of distinct values rather than the number of rows.
+    """Per bucket: for each fraction ``p/d`` the smallest value v with at least
+    ``p/d * n`` values ``<= v``; also the count ``trips`` and ``max_value``.
+
+    The rank ``ceil(p * n / d)`` is computed in integers, so no floating-point
+    rounding can move it.  Values are first counted per (bucket, value) with
+    map-side combining; the running count is a window over those distinct
+    values per bucket, so its size follows the number of distinct values
+    (seconds of trip duration), not the number of rows.
     """
-    sql_value = "__v"
-    staged = df.select(bucket.alias(bucket_name), value.alias(sql_value))
+    counts = df.groupBy(bucket.alias(bucket_name), value.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    running = Window.partitionBy(bucket_name).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.select(
+        bucket_name, "__v", "__c",
+        F.sum("__c").over(running).alias("__cum"),
+        F.sum("__c").over(Window.partitionBy(bucket_name)).alias("__n"),
+    )
     aggs = [
-        F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {sql_value})").cast("bigint").alias(n)
-        for q, n in zip(qs, names)
+        F.min(F.when(F.col("__cum") >= F.expr(f"(__n * {p} + {d - 1}) div {d}"), F.col("__v"))).alias(n)
+        for (p, d), n in zip(qs, names)
     ]
-    return staged.groupBy(bucket_name).agg(F.count(F.lit(1)).alias("trips"), *aggs, F.max(sql_value).alias("max_value"))
+    return cum.groupBy(bucket_name).agg(
+        F.max("__n").cast("bigint").alias("trips"), *aggs, F.max("__v").alias("max_value")
+    )
 
 
 def layer_counts(layers: dict[str, DataFrame]) -> DataFrame:

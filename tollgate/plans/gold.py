@@ -88,11 +88,12 @@ def trip_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
         month_label(taxi.PICKUP),
         "reference_month",
         duration_seconds(taxi.DROPOFF, taxi.PICKUP),
-        [0.5, 0.9, 0.99],
+        [(1, 2), (9, 10), (99, 100)],
         ["p50_seconds", "p90_seconds", "p99_seconds"],
     )
     return out.select(
-        "reference_month", "trips", "p50_seconds", "p90_seconds", "p99_seconds",
+        "reference_month", "trips",
+        *[F.col(c).cast("bigint").alias(c) for c in ["p50_seconds", "p90_seconds", "p99_seconds"]],
         F.col("max_value").cast("bigint").alias("max_seconds"),
     )
 
