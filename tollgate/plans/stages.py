@@ -117,10 +117,47 @@ def quality_outputs(
     }
 
 
-def run_quality(store: TableStore, run: RunStamp, rules: Sequence[Rule] | None = None) -> None:
-    """Validate the published Bronze and publish Silver, rejected rows and metrics together."""
+def run_quality(
+    store: TableStore, run: RunStamp, rules: Sequence[Rule] | None = None, bronze: DataFrame | None = None
+) -> None:
+    """Validate Bronze (by default the published one); publish Silver, rejected rows
+    and metrics together.
+
+    Two passes over Bronze: the Silver write carries an ``observe`` node placed
+    before the approval filter, which counts every rule over all Bronze rows
+    while the write runs (the node sits in the write's result stage, whose
+    task metrics Spark merges once per partition, so retried tasks do not
+    double-count); the rejected-row write is the second pass.  The metrics
+    table is then built from those nine counts.
+    """
+    from pyspark.sql import Observation
+
     use_utc(store.spark)
-    store.publish(quality_outputs(store.read(taxi.BRONZE_TABLE), run, rules), version=run.run_id)
+    rules = taxi.trip_rules() if rules is None else rules
+    bronze = store.read(taxi.BRONZE_TABLE) if bronze is None else bronze
+    obs = Observation(f"quality_{run.run_id}")
+    observed = bronze.observe(
+        obs, F.count(F.lit(1)).alias("total"), *[F.count_if(r.violation).alias(f"v{i}") for i, r in enumerate(rules)]
+    )
+    silver = stamp_quality_run(observed.where(Q.approved_filter(rules)), run, before=taxi.PARTITION_COLUMNS)
+    entries = [store.write_version(silver.select(*taxi.SILVER_COLUMNS), taxi.SILVER_TABLE, run.run_id, taxi.PARTITION_COLUMNS)]
+    counts = obs.get
+    validated = stamp_quality_run(Q.validate(bronze, rules), run)
+    entries.append(store.write_version(Q.rejected_rows(validated), taxi.REJECTED_TABLE, run.run_id))
+    total = int(counts["total"])
+    rows = [
+        (run.run_id, r.name, int(counts[f"v{i}"]), total, (counts[f"v{i}"] / total) if total else 0.0)
+        for i, r in enumerate(rules)
+    ]
+    m = store.spark.createDataFrame(
+        rows, "quality_run_id string, quality_rule string, invalid_records bigint, total_records bigint, invalid_percentage double"
+    )
+    metrics = m.select(
+        "quality_run_id", run.time_column().alias("quality_timestamp"), F.lit(taxi.SILVER_TABLE).alias("target_table"),
+        "quality_rule", "invalid_records", "total_records", "invalid_percentage",
+    )
+    entries.append(store.write_version(metrics, taxi.METRICS_TABLE, run.run_id))
+    store.commit(entries)
 
 
 def refresh_gold(store: TableStore, version: str) -> None:
@@ -175,7 +212,7 @@ def silver_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tollgate.session import new_work_dir
 
     store = TableStore(spark, new_work_dir(spark, "quality"))
-    store.publish(quality_outputs(bronze_rows(spark, tables_dir), taxi.QUALITY_RUN), version=taxi.QUALITY_RUN.run_id)
+    run_quality(store, taxi.QUALITY_RUN, bronze=bronze_rows(spark, tables_dir))
     return store.read(taxi.SILVER_TABLE)
 
 

@@ -121,6 +121,21 @@ def hourly_watermark_stream(
         write_batch(per_file, f"{output_root}/late_by_file", batch_id)
         write_batch(hourly, f"{output_root}/hourly_increments", batch_id)
         write_batch(silver.agg(F.max(pickup).alias("max_pickup")), f"{output_root}/batch_max", batch_id)
+        # Windows the watermark has just passed are final (any later row for
+        # them would be late), so they are emitted now, once.
+        new_wm = (
+            read_batches(s, f"{output_root}/batch_max", MAX_SCHEMA)
+            .where(F.col(BATCH_COL) <= batch_id)
+            .agg((F.max("max_pickup") - F.expr(f"INTERVAL {delay}")).alias("wm"))
+            .first()["wm"]
+        )
+        if new_wm is not None:
+            inc = read_batches(s, f"{output_root}/hourly_increments", HOURLY_SCHEMA).where(F.col(BATCH_COL) <= batch_id)
+            closed = F.col("window_end") <= F.lit(new_wm).cast("timestamp")
+            if wm is not None:
+                closed = closed & (F.col("window_end") > F.lit(wm).cast("timestamp"))
+            done = inc.where(closed).groupBy("window_start", "window_end").agg(F.sum("trips").cast("bigint").alias("trips"))
+            write_batch(done, f"{output_root}/emitted", batch_id)
 
     return start(spark, watched_dir, checkpoint, handle, available_now=available_now)
 
@@ -147,6 +162,11 @@ def hourly_windows(spark: SparkSession, output_root: str, final: bool = True, de
     return out
 
 
+def emitted_windows(spark: SparkSession, output_root: str) -> DataFrame:
+    """Windows emitted so far, each once, when the watermark passed its end."""
+    return read_batches(spark, f"{output_root}/emitted", HOURLY_SCHEMA).drop(BATCH_COL)
+
+
 def late_rows_by_file(spark: SparkSession, output_root: str) -> DataFrame:
     late = read_batches(spark, f"{output_root}/late_by_file", LATE_SCHEMA)
     return late.groupBy("source_file").agg(
