@@ -78,21 +78,26 @@ def landing_reconcile(expected: DataFrame, listing: DataFrame) -> DataFrame:
     return j.select("reference_month", "file_name", "source_url", F.col("__name").isNotNull().alias("present"))
 
 
+def _sha256(fs: pafs.FileSystem, p: str) -> tuple[str, int]:
+    """Hex SHA-256 and byte count of one file, read in fixed-size chunks."""
+    h = hashlib.sha256()
+    size = 0
+    with fs.open_input_stream(p) as f:
+        while True:
+            chunk = f.read(CHUNK_BYTES)
+            if not chunk:
+                break
+            size += len(chunk)
+            h.update(chunk)
+    return h.hexdigest(), size
+
+
 def _hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         digests, sizes = [], []
         for path in pdf["path"]:
-            fs, p = _filesystem(path)
-            h = hashlib.sha256()
-            size = 0
-            with fs.open_input_stream(p) as f:
-                while True:
-                    chunk = f.read(CHUNK_BYTES)
-                    if not chunk:
-                        break
-                    size += len(chunk)
-                    h.update(chunk)
-            digests.append(h.hexdigest())
+            digest, size = _sha256(*_filesystem(path))
+            digests.append(digest)
             sizes.append(size)
         yield pd.DataFrame(
             {"file_name": pdf["file_name"], "path": pdf["path"], "file_size_bytes": sizes, "sha256_checksum": digests}
@@ -129,28 +134,31 @@ def spark_type_name(t: pa.DataType) -> str:
     return str(t)
 
 
-def _footer_reader(contract_names: Sequence[str]):
+def _read_footer(fs: pafs.FileSystem, p: str, contract_names: Sequence[str]):
+    """(readable, error, [(contract column, source column, source type)]) of one file."""
     import pyarrow.parquet as pq
 
+    try:
+        with fs.open_input_file(p) as f:
+            schema = pq.read_schema(f)
+    except Exception as e:  # any unreadable file becomes an ERROR row
+        msg = f"{type(e).__name__}: {e}".strip()
+        return False, msg, [(c, None, None) for c in contract_names]
+    found = resolve_columns(schema.names, contract_names)
+    missing = [c for c, src in found.items() if src is None]
+    err = f"missing contract columns: {', '.join(missing)}" if missing else None
+    cols = [(c, found[c], spark_type_name(schema.field(found[c]).type) if found[c] else None) for c in contract_names]
+    return not missing, err, cols
+
+
+def _footer_reader(contract_names: Sequence[str]):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for name, path in zip(pdf["file_name"], pdf["path"]):
-                try:
-                    fs, p = _filesystem(path)
-                    with fs.open_input_file(p) as f:
-                        schema = pq.read_schema(f)
-                    found = resolve_columns(schema.names, contract_names)
-                    missing = [c for c, s in found.items() if s is None]
-                    err = f"missing contract columns: {', '.join(missing)}" if missing else None
-                    for c in contract_names:
-                        src = found[c]
-                        typ = spark_type_name(schema.field(src).type) if src else None
-                        out.append((name, path, not missing, err, c, src, typ))
-                except Exception as e:  # any unreadable file becomes an ERROR row
-                    msg = f"{type(e).__name__}: {e}".strip() or type(e).__name__
-                    for c in contract_names:
-                        out.append((name, path, False, msg, c, None, None))
+                fs, p = _filesystem(path)
+                ok, err, cols = _read_footer(fs, p, contract_names)
+                out.extend((name, path, ok, err, c, src, typ) for c, src, typ in cols)
             yield pd.DataFrame(
                 out,
                 columns=["file_name", "path", "readable", "error_message", "contract_column", "source_column", "source_type"],
@@ -178,15 +186,35 @@ def schema_drift_report(footers: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+CHECKS_SCHEMA = (
+    "file_name string, path string, file_size_bytes bigint, sha256_checksum string, "
+    "readable boolean, error_message string, layout string"
+)
+
+
+def _checker(contract_names: Sequence[str]):
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for name, path in zip(pdf["file_name"], pdf["path"]):
+                fs, p = _filesystem(path)
+                digest, size = _sha256(fs, p)
+                ok, err, cols = _read_footer(fs, p, contract_names)
+                layout = ";".join(f"{c}={src}:{typ}" for c, src, typ in cols)
+                out.append((name, path, size, digest, ok, err, layout))
+            yield pd.DataFrame(out, columns=["file_name", "path", "file_size_bytes", "sha256_checksum", "readable", "error_message", "layout"])
+
+    return check
+
+
 def file_checks(listing: DataFrame, contract: Contract) -> DataFrame:
-    """One row per landed file: size, checksum, readable flag, error and layout signature."""
-    sums = file_checksums(listing)
-    foot = inspect_footers(listing, contract).groupBy("file_name").agg(
-        F.first("readable").alias("readable"),
-        F.first("error_message").alias("error_message"),
-        F.sort_array(F.collect_list(F.struct("contract_column", "source_column", "source_type"))).alias("layout"),
-    )
-    return sums.join(foot, "file_name", "left")
+    """One row per landed file, from one task per file that opens it once.
+
+    Size, SHA-256 (streamed in chunks), whether the footer reads and resolves
+    every contract column, the error if not, and a layout key (source name
+    and type per contract column) that groups files for scanning.
+    """
+    return _one_file_per_task(listing).mapInPandas(_checker(contract.names), CHECKS_SCHEMA)
 
 
 def file_inventory(expected: DataFrame, checks: DataFrame, run: RunStamp) -> DataFrame:
