@@ -35,6 +35,9 @@ INVENTORY_SCHEMA = (
 )
 
 
+METRICS_HISTORY_TABLE = "dq_metrics_history"
+
+
 class IncompleteLandingError(RuntimeError):
     """The completeness gate refused to publish: some expected file failed."""
 
@@ -118,7 +121,11 @@ def quality_outputs(
 
 
 def run_quality(
-    store: TableStore, run: RunStamp, rules: Sequence[Rule] | None = None, bronze: DataFrame | None = None
+    store: TableStore,
+    run: RunStamp,
+    rules: Sequence[Rule] | None = None,
+    bronze: DataFrame | None = None,
+    keep_metrics_history: bool = False,
 ) -> None:
     """Validate Bronze (by default the published one); publish Silver, rejected rows
     and metrics together.
@@ -158,6 +165,9 @@ def run_quality(
     )
     entries.append(store.write_version(metrics, taxi.METRICS_TABLE, run.run_id))
     store.commit(entries)
+    if keep_metrics_history:
+        # Metrics of every run, appended after the run's tables are current.
+        store.append(metrics, METRICS_HISTORY_TABLE)
 
 
 def refresh_gold(store: TableStore, version: str) -> None:

@@ -170,8 +170,12 @@ def bronze_stream(
     checkpoint: str,
     run_id: str = "stream-0001",
     available_now: bool = True,
+    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Ingest landed files into Bronze (and the inventory) as they arrive."""
+    """Ingest landed files into Bronze (and the inventory) as they arrive.
+
+    Each micro-batch takes up to ``max_files_per_trigger`` files, oldest first.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch_files(batch)
@@ -181,7 +185,7 @@ def bronze_stream(
         write_batch(inv, f"{output_root}/inventory", batch_id)
         write_batch(bronze, f"{output_root}/bronze", batch_id, taxi.PARTITION_COLUMNS)
 
-    return start(spark, watched_dir, checkpoint, handle, available_now=available_now)
+    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
 
 
 def read_stream_bronze(spark: SparkSession, output_root: str) -> DataFrame:

@@ -33,6 +33,7 @@ def quality_stream(
     run: RunStamp = taxi.QUALITY_RUN,
     rules: Sequence[Rule] | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Validate Bronze rows of each arriving file: rejected rows and per-rule counts per batch."""
     rules = taxi.trip_rules() if rules is None else rules
@@ -48,7 +49,7 @@ def quality_stream(
         counts = Q.rule_metrics(bronze, rules).select("rule_order", "quality_rule", "invalid_records", "total_records")
         write_batch(counts, f"{output_root}/metric_counts", batch_id)
 
-    return start(spark, watched_dir, checkpoint, handle, available_now=available_now)
+    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
 
 
 def running_metrics(spark: SparkSession, output_root: str) -> DataFrame:
@@ -79,6 +80,7 @@ def hourly_watermark_stream(
     delay: str = "2 days",
     rules: Sequence[Rule] | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Count approved trips per pickup hour, dropping rows later than the watermark.
 
@@ -137,7 +139,7 @@ def hourly_watermark_stream(
             done = inc.where(closed).groupBy("window_start", "window_end").agg(F.sum("trips").cast("bigint").alias("trips"))
             write_batch(done, f"{output_root}/emitted", batch_id)
 
-    return start(spark, watched_dir, checkpoint, handle, available_now=available_now)
+    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
 
 
 def current_watermark(spark: SparkSession, output_root: str, delay: str = "2 days"):
@@ -188,6 +190,7 @@ def daily_upsert_stream(
     checkpoint: str,
     rules: Sequence[Rule] | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Merge each arriving file's approved rows into a table keyed by pickup date.
 
@@ -227,7 +230,7 @@ def daily_upsert_stream(
             F.col("passenger_rows").cast("bigint").alias("passenger_rows"),
         ), ())}, version=version)
 
-    return start(spark, watched_dir, checkpoint, handle, available_now=available_now)
+    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
 
 
 def daily_summary_table(store: TableStore) -> DataFrame:
