@@ -13,6 +13,7 @@ CASES = [
     (landed.null_profile_by_file, ref.NULL_PROFILE_SQL),
     (landed.repeated_row_report, ref.REPEATED_ROWS_SQL),
     (landed.deduplicated_bronze, ref.DEDUPLICATED_BRONZE_SQL),
+    (landed.monthly_amount_dedup_effect, ref.MONTHLY_AMOUNT_DEDUP_EFFECT_SQL),
     (landed.late_arrival_trips, ref.LATE_ARRIVAL_SQL),
     (landed.unlisted_file_report, ref.UNLISTED_FILES_SQL),
     (landed.partition_layout_report, ref.PARTITION_LAYOUT_SQL),
@@ -65,7 +66,7 @@ def test_matches_reference_sf001(spark, sf001, fn, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0] in (
-    landed.repeated_row_report, landed.deduplicated_bronze, landed.null_profile_by_file, quality.dq_metrics,
+    landed.repeated_row_report, landed.deduplicated_bronze, landed.monthly_amount_dedup_effect, landed.null_profile_by_file, quality.dq_metrics,
     quality.validate_rows, gold.trip_duration_percentiles, audit.latest_file_status, audit.checksum_drift,
     audit.error_message_digest, audit.run_gate_history, zones.top_pickup_zones_by_month,
 )]

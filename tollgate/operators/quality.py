@@ -7,7 +7,7 @@ approved and rejected rows is exact: every row gets one status.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -98,18 +98,26 @@ def rule_metrics(
     df: DataFrame,
     rules: Sequence[Rule],
     by: Sequence[str] = (),
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per rule (and per ``by`` group): violations, total rows and their ratio.
 
     One aggregate with a ``count_if`` per rule, partially aggregated on the
     map side, then unpivoted.  Rules without violations still get a row.
     Without ``by`` the global aggregate also yields a row for empty input.
+    ``extra`` maps names to further aggregates computed in the same pass and
+    repeated on every rule's row.
     """
     check_unique_names(rules)
-    agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("total_records"), *_rule_counts(rules))
-    out = _unpivot_counts(agg, rules, by)
+    extra = dict(extra or {})
+    extra_names = list(extra)
+    agg = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("total_records"), *_rule_counts(rules), *[c.alias(n) for n, c in extra.items()]
+    )
+    out = _unpivot_counts(agg, rules, [*by, *extra_names])
     return out.select(
         *by,
+        *extra_names,
         "rule_order",
         "quality_rule",
         F.col("invalid_records").cast("bigint").alias("invalid_records"),

@@ -132,7 +132,10 @@ def rolling_daily_trips(
         F.count(F.lit(1)).alias("trips")
     )
     cal = calendar(silver, first_date, last_date)
-    filled = cal.join(daily, "pickup_date", "left").select(
+    # Joined on the calendar, so only dates inside it are kept; both sides
+    # hold at most one row per date of the calendar.
+    daily = daily.where(F.col("pickup_date").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date")))
+    filled = cal.join(F.broadcast(daily), "pickup_date", "left").select(
         "pickup_date", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")
     )
     w = Window.orderBy("pickup_date").rowsBetween(-(days - 1), 0)

@@ -88,9 +88,10 @@ def _regression_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def total_amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordinary least squares of total amount on distance and duration minutes.
 
-    Pass one sums the cross-products of the centred design (nine numbers) and
-    the 3x3 normal equations are solved on them; pass two sums the squared
-    residuals and deviations for r2.  Both passes are single aggregates.
+    Pass one takes the means; pass two sums the cross-products of the centred
+    variables (six numbers), from which the normal equations give the slopes
+    and the residual sum of squares is ``syy - b . sxy``.  Both passes are
+    single aggregates.
     """
     rows = _regression_rows(spark, tables_dir)
     m = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2"), F.avg("y").alias("my")).first()
@@ -110,8 +111,7 @@ def total_amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = np.array([s["s1y"], s["s2y"]], dtype=float)
     beta, *_ = np.linalg.lstsq(a, b, rcond=None)
     intercept = m["my"] - beta[0] * m["m1"] - beta[1] * m["m2"]
-    fitted = F.lit(float(intercept)) + F.lit(float(beta[0])) * F.col("x1") + F.lit(float(beta[1])) * F.col("x2")
-    sse = rows.agg(F.sum((F.col("y") - fitted) ** 2).alias("sse")).first()["sse"]
+    sse = s["syy"] - beta[0] * s["s1y"] - beta[1] * s["s2y"]
     r2 = 1.0 - sse / s["syy"] if s["syy"] else None
     return spark.createDataFrame(
         [(float(intercept), float(beta[0]), float(beta[1]), None if r2 is None else float(r2), n)],
@@ -183,15 +183,20 @@ def hourly_demand_forecast(
         (F.col("id") / F.lit(168)).cast("int").alias("week"),
         (F.col("id") % F.lit(168)).cast("int").alias("slot"),
     )
-    filled = hours.join(counts, "hour_start", "left").select(
-        "week", "slot", F.coalesce("trips", F.lit(0)).cast("double").alias("trips")
+    # Both sides hold at most one row per hour of the history window, so the
+    # join is broadcast and the filled table (history_weeks * 168 rows) is
+    # checkpointed once and reused by the two small aggregates below.
+    filled = (
+        hours.join(F.broadcast(counts), "hour_start", "left")
+        .select("week", "slot", F.coalesce("trips", F.lit(0)).cast("double").alias("trips"))
+        .checkpoint()
     )
     weekly = filled.groupBy("week").agg(F.sum("trips").alias("w"))
     level = weekly.agg(
         F.max(F.when(F.col("week") == history_weeks - 1, F.col("w"))).alias("last"), F.avg("w").alias("mean_w")
     ).select(F.coalesce(F.try_divide("last", "mean_w"), F.lit(1.0)).alias("level"))
     per_slot = filled.groupBy("slot").agg(F.avg("trips").alias("mean"), F.stddev_pop("trips").alias("sd"))
-    fc = per_slot.crossJoin(F.broadcast(level)).select(
+    fc = F.broadcast(per_slot).crossJoin(F.broadcast(level)).select(
         (start + F.make_dt_interval(hours=F.col("slot"))).alias("forecast_hour"),
         (F.col("mean") * F.col("level")).alias("forecast_trips"),
         F.greatest(F.lit(0.0), F.col("mean") * F.col("level") - 2 * F.col("sd")).alias("lower"),
@@ -212,8 +217,8 @@ def trip_anomaly_scores(spark: SparkSession, tables_dir: str, min_pair_trips: in
 
     Features are ``log1p`` of distance, duration minutes and amount.  Per zone
     pair (with at least ``min_pair_trips`` trips), and globally otherwise,
-    their mean and standard deviation come from one partially aggregated
-    ``groupBy``; the pair table has at most one row per zone pair and is
+    their mean and standard deviation come from one grouping-sets aggregate;
+    the pair table has at most one row per zone pair and is
     broadcast after a size check, so the skewed trip side is not shuffled.
     The score is the root mean square of the three z-scores; trips above
     ``threshold`` are flagged.
@@ -233,8 +238,17 @@ def trip_anomaly_scores(spark: SparkSession, tables_dir: str, min_pair_trips: in
     stats = [F.count(F.lit(1)).alias("pair_n")]
     for n in feats:
         stats += [F.avg(n).alias(f"{n}_m"), F.stddev_pop(n).alias(f"{n}_s")]
-    pairs = rows.groupBy("PULocationID", "DOLocationID").agg(*stats).where(F.col("pair_n") >= min_pair_trips)
-    glob = rows.agg(*stats[1:]).select(*[F.col(c).alias("g" + c) for c in [f"{n}_{k}" for n in feats for k in "ms"]])
+    # Pair baselines and the global baseline in one pass (grouping sets); the
+    # result has at most one row per zone pair plus one and is checkpointed.
+    both = (
+        rows.groupingSets([["PULocationID", "DOLocationID"], []], "PULocationID", "DOLocationID")
+        .agg(*stats, F.grouping_id().alias("gid"))
+        .checkpoint()
+    )
+    pairs = both.where((F.col("gid") == 0) & (F.col("pair_n") >= min_pair_trips)).drop("gid")
+    glob = both.where(F.col("gid") != 0).select(
+        *[F.col(f"{n}_{k}").alias(f"g{n}_{k}") for n in feats for k in "ms"]
+    )
     pairs = checked_broadcast(pairs)
     j = rows.join(pairs, ["PULocationID", "DOLocationID"], "left").crossJoin(F.broadcast(glob))
     z2 = []

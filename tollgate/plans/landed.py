@@ -40,23 +40,25 @@ def deduplicated_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_amount_dedup_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly trips and mean amount with and without repeated deliveries."""
-    month = month_label(taxi.PICKUP).alias("reference_month")
-    full = silver_rows(spark, tables_dir).groupBy(month).agg(
-        F.count(F.lit(1)).alias("total_trips"), F.avg("total_amount").alias("avg_total_amount")
-    )
-    dedup = (
-        deduplicated_bronze(spark, tables_dir)
-        .where(approved_filter(taxi.trip_rules()))
-        .groupBy(month)
-        .agg(F.count(F.lit(1)).alias("dedup_trips"), F.avg("total_amount").alias("dedup_avg_total_amount"))
+    """Monthly trips and mean amount with and without repeated deliveries.
+
+    One pass: raw rows of listed files are grouped into identical classes
+    (keyed by the whole row, so no key is hot) with their copy count; a class
+    passes or fails the rules as a whole.  Per month, Silver counts every copy
+    and deduplicated Silver counts each class once.
+    """
+    raw = listed(landed_rows(spark, tables_dir, taxi.RAW_TRIP_CONTRACT), manifest(spark, tables_dir))
+    classes = raw.groupBy("source_file", *taxi.RAW_TRIP_CONTRACT.names).agg(F.count(F.lit(1)).alias("copies"))
+    approved = classes.where(approved_filter(taxi.trip_rules()))
+    per_month = approved.groupBy(month_label(taxi.PICKUP).alias("reference_month")).agg(
+        F.sum("copies").cast("bigint").alias("total_trips"),
+        (F.sum(F.col("total_amount") * F.col("copies")) / F.sum("copies")).alias("avg_total_amount"),
+        F.count(F.lit(1)).alias("dedup_trips"),
+        F.avg("total_amount").alias("dedup_avg_total_amount"),
     )
-    j = full.join(dedup, "reference_month", "left")
-    return j.select(
-        "reference_month", "total_trips", "avg_total_amount",
-        F.coalesce("dedup_trips", F.lit(0)).cast("bigint").alias("dedup_trips"),
-        "dedup_avg_total_amount",
-        (F.col("total_trips") - F.coalesce("dedup_trips", F.lit(0))).cast("bigint").alias("removed_trips"),
+    return per_month.select(
+        "reference_month", "total_trips", "avg_total_amount", "dedup_trips", "dedup_avg_total_amount",
+        (F.col("total_trips") - F.col("dedup_trips")).cast("bigint").alias("removed_trips"),
     )
 
 
@@ -73,7 +75,8 @@ def late_arrival_trips(spark: SparkSession, tables_dir: str, year: int = 2023) -
     counts = joined.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(n) for n, c in flags.items()]
     )
-    out = checked_broadcast(m.select("reference_month", "file_name")).join(counts, "file_name", "left")
+    # counts has at most one row per expected file: broadcast it into the manifest join.
+    out = m.select("reference_month", "file_name").join(F.broadcast(counts), "file_name", "left")
     return out.select(
         "reference_month", "file_name",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["rows", *flags]],
@@ -103,7 +106,8 @@ def volume_change_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows per expected file against the previous month's file."""
     counts = bronze_rows(spark, tables_dir).groupBy("source_file").agg(F.count(F.lit(1)).alias("records"))
     m = manifest(spark, tables_dir).select("reference_month", "file_name")
-    per_file = m.join(counts, m["file_name"] == counts["source_file"], "left").select(
+    # counts has one row per listed file present in Bronze.
+    per_file = m.join(F.broadcast(counts), m["file_name"] == counts["source_file"], "left").select(
         "reference_month", "file_name", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
     )
     # One row per expected file: the window's single partition is the manifest.

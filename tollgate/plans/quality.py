@@ -66,10 +66,8 @@ def custom_rule_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         equal_to("passenger_count_zero", "passenger_count", 0.0)
     ]
     bronze = bronze_rows(spark, tables_dir)
-    flagged = bronze.withColumn("__bad", ~Q.approved_filter(rules))
-    m = Q.rule_metrics(flagged, rules)
-    rejected = flagged.agg(F.count_if(F.col("__bad")).alias("rejected_records"))
-    return m.crossJoin(rejected).select(
+    m = Q.rule_metrics(bronze, rules, extra={"rejected_records": F.count_if(~Q.approved_filter(rules))})
+    return m.select(
         "quality_rule", "invalid_records", "total_records", "invalid_percentage",
         F.col("rejected_records").cast("bigint").alias("rejected_records"),
     )
@@ -91,28 +89,23 @@ def refund_trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_balance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze against approved plus rejected, and Silver against Gold, per pickup month.
 
-    Gold's monthly counts are computed from the same validated rows in the
-    same aggregate (Gold counts approved rows per month), so one pass yields
-    both sides of each balance.
+    Gold's monthly trip count is the number of Silver (approved) rows with that
+    pickup month, so all four counts come from one aggregate over the
+    validated rows: one pass, one shuffle of a few partial rows per task.
     """
     v = validated_rows(spark, tables_dir)
-    month = month_label(taxi.PICKUP)
-    counts = Q.status_counts(v, [month.alias("reference_month")])
-    gold = (
-        v.where(F.col(Q.STATUS) == Q.APPROVED)
-        .groupBy(month.alias("reference_month"))
-        .agg(F.count(F.lit(1)).alias("gold_trips"))
+    approved = F.col(Q.STATUS) == Q.APPROVED
+    counts = v.groupBy(month_label(taxi.PICKUP).alias("reference_month")).agg(
+        F.count(F.lit(1)).alias("bronze_records"),
+        F.count_if(approved).alias("approved_records"),
+        F.count_if(F.col(Q.STATUS) == Q.REJECTED).alias("rejected_records"),
+        F.count_if(approved & F.col(taxi.PICKUP).isNotNull()).alias("gold_trips"),
     )
-    joined = counts.join(gold, counts["reference_month"].eqNullSafe(gold["reference_month"]), "left")
-    return joined.select(
-        counts["reference_month"],
-        F.col("total_records").alias("bronze_records"),
-        "approved_records",
-        "rejected_records",
-        F.coalesce("gold_trips", F.lit(0)).cast("bigint").alias("gold_trips"),
+    return counts.select(
+        "reference_month", "bronze_records", "approved_records", "rejected_records", "gold_trips",
         (
-            (F.col("total_records") == F.col("approved_records") + F.col("rejected_records"))
-            & (F.coalesce("gold_trips", F.lit(0)) == F.col("approved_records"))
+            (F.col("bronze_records") == F.col("approved_records") + F.col("rejected_records"))
+            & (F.col("gold_trips") == F.col("approved_records"))
         ).alias("balanced"),
     )
 

@@ -641,3 +641,20 @@ TOTAL_AMOUNT_NULL_ROWS_SQL = RULE_ROWS_SQL.format(flag="r6")
 TOTAL_AMOUNT_NEGATIVE_ROWS_SQL = RULE_ROWS_SQL.format(flag="r7")
 DROPOFF_BEFORE_OR_EQUAL_PICKUP_ROWS_SQL = RULE_ROWS_SQL.format(flag="r8")
 PICKUP_OUTSIDE_EXPECTED_PERIOD_ROWS_SQL = RULE_ROWS_SQL.format(flag="r9")
+
+MONTHLY_AMOUNT_DEDUP_EFFECT_SQL = FLOW + """
+, full_months AS (
+  SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS reference_month, count(*) AS total_trips,
+         avg(total_amount) AS avg_total_amount
+  FROM silver GROUP BY 1
+), distinct_rows AS (
+  SELECT DISTINCT source_file, """ + ", ".join(RAW_COLUMNS) + """ FROM silver
+), dedup_months AS (
+  SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS reference_month, count(*) AS dedup_trips,
+         avg(total_amount) AS dedup_avg_total_amount
+  FROM distinct_rows GROUP BY 1
+)
+SELECT f.reference_month, f.total_trips, f.avg_total_amount, d.dedup_trips, d.dedup_avg_total_amount,
+       f.total_trips - d.dedup_trips AS removed_trips
+FROM full_months f JOIN dedup_months d USING (reference_month)
+"""
