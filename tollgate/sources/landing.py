@@ -105,8 +105,9 @@ def _hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _one_file_per_task(listing: DataFrame) -> DataFrame:
+    """Spread listed files over as many tasks as there are files (range-partitioned by path)."""
     n = max(1, listing.count())
-    return listing.repartition(n, "path")
+    return listing.repartitionByRange(n, "path")
 
 
 def file_checksums(listing: DataFrame) -> DataFrame:
