@@ -21,6 +21,7 @@ import json
 import time
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,7 +81,7 @@ class TableStore:
         try:
             self._current(name)
             return True
-        except Exception:
+        except (LookupError, AnalysisException):
             return False
 
     def current_version(self, name: str) -> str:
@@ -107,7 +108,7 @@ class TableStore:
         try:
             self.spark.read.schema("x string").parquet(f"{self.root}/{name}/log")
             return True
-        except Exception:
+        except AnalysisException:
             return False
 
     def read_appended(self, name: str, schema: str | StructType) -> DataFrame:

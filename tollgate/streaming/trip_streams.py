@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -103,8 +104,8 @@ def hourly_watermark_stream(
         try:
             earlier = read_batches(s, f"{output_root}/batch_max", MAX_SCHEMA).where(F.col(BATCH_COL) < batch_id)
             wm = earlier.agg((F.max("max_pickup") - F.expr(f"INTERVAL {delay}")).alias("wm")).first()["wm"]
-        except Exception:
-            wm = None  # no earlier batch has committed yet
+        except AnalysisException:
+            wm = None  # the table does not exist yet: no batch has committed
         pickup = F.col(taxi.PICKUP)
         late = pickup < F.lit(wm).cast("timestamp") if wm is not None else F.lit(False)
         flagged = silver.withColumn("__late", late)
