@@ -100,12 +100,13 @@ def hourly_watermark_stream(
             return
         bronze, _ = batch_bronze(s, files, expected, "stream-0001")
         silver = bronze.where(Q.approved_filter(rules)).select("source_file", taxi.PICKUP).checkpoint()
-        wm = None
+        prev_max = None
         try:
             earlier = read_batches(s, f"{output_root}/batch_max", MAX_SCHEMA).where(F.col(BATCH_COL) < batch_id)
-            wm = earlier.agg((F.max("max_pickup") - F.expr(f"INTERVAL {delay}")).alias("wm")).first()["wm"]
+            prev_max = earlier.agg(F.max("max_pickup")).first()[0]
         except AnalysisException:
-            wm = None  # the table does not exist yet: no batch has committed
+            prev_max = None  # the table does not exist yet: no batch has committed
+        wm = s.range(1).select((F.lit(prev_max).cast("timestamp") - F.expr(f"INTERVAL {delay}")).alias("w")).first()[0] if prev_max else None
         pickup = F.col(taxi.PICKUP)
         late = pickup < F.lit(wm).cast("timestamp") if wm is not None else F.lit(False)
         flagged = silver.withColumn("__late", late)
@@ -121,20 +122,17 @@ def hourly_watermark_stream(
             .agg(F.count(F.lit(1)).alias("trips"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips")
         )
+        batch_max = silver.agg(F.max(pickup)).first()[0]
         write_batch(per_file, f"{output_root}/late_by_file", batch_id)
         write_batch(hourly, f"{output_root}/hourly_increments", batch_id)
-        write_batch(silver.agg(F.max(pickup).alias("max_pickup")), f"{output_root}/batch_max", batch_id)
+        write_batch(s.createDataFrame([(batch_max,)], MAX_SCHEMA), f"{output_root}/batch_max", batch_id)
         # Windows the watermark has just passed are final (any later row for
         # them would be late), so they are emitted now, once.
-        new_wm = (
-            read_batches(s, f"{output_root}/batch_max", MAX_SCHEMA)
-            .where(F.col(BATCH_COL) <= batch_id)
-            .agg((F.max("max_pickup") - F.expr(f"INTERVAL {delay}")).alias("wm"))
-            .first()["wm"]
-        )
-        if new_wm is not None:
+        maxima = [m for m in (prev_max, batch_max) if m is not None]
+        if maxima:
+            new_wm = F.lit(max(maxima)).cast("timestamp") - F.expr(f"INTERVAL {delay}")
             inc = read_batches(s, f"{output_root}/hourly_increments", HOURLY_SCHEMA).where(F.col(BATCH_COL) <= batch_id)
-            closed = F.col("window_end") <= F.lit(new_wm).cast("timestamp")
+            closed = F.col("window_end") <= new_wm
             if wm is not None:
                 closed = closed & (F.col("window_end") > F.lit(wm).cast("timestamp"))
             done = inc.where(closed).groupBy("window_start", "window_end").agg(F.sum("trips").cast("bigint").alias("trips"))
