@@ -113,3 +113,47 @@ def test_anomaly_scores_cover_every_approved_trip(spark, sf001):
     assert scores.count() == flow.approved_raw_rows(spark, sf001).count()
     top = scores.orderBy(F.desc("anomaly_score")).limit(5).collect()
     assert all(r["is_anomaly"] for r in top)
+
+
+def test_anomaly_scores_brute_force(spark, sf0001):
+    import pandas as pd
+
+    got = estimates.trip_anomaly_scores(spark, sf0001, min_pair_trips=3).toPandas()
+    trips = flow.approved_raw_rows(spark, sf0001)
+    minutes = duration_micros(taxi.DROPOFF, taxi.PICKUP) / 60_000_000.0
+    pdf = trips.select("PULocationID", "DOLocationID", "trip_distance", minutes.alias("m"), "total_amount").toPandas()
+    feats = pd.DataFrame({
+        "PU": pdf.PULocationID, "DO": pdf.DOLocationID,
+        "a": np.log1p(pdf.trip_distance.clip(lower=0)), "b": np.log1p(pdf.m.clip(lower=0)),
+        "c": np.log1p(pdf.total_amount.clip(lower=0)),
+    })
+    g = feats[["a", "b", "c"]].agg(["mean", lambda x: x.std(ddof=0)])
+    grp = feats.groupby(["PU", "DO"], dropna=False)
+    scores = []
+    for i, r in feats.iterrows():
+        key = (r.PU, r.DO)
+        try:
+            part = grp.get_group(key)
+        except KeyError:
+            part = feats.iloc[0:0]
+        z2 = []
+        for f in "abc":
+            if len(part) >= 3 and part[f].std(ddof=0) > 0 and not pd.isna(r.PU) and not pd.isna(r.DO):
+                mean, sd = part[f].mean(), part[f].std(ddof=0)
+            else:
+                mean, sd = g[f].iloc[0], g[f].iloc[1]
+            z2.append(0.0 if not sd else ((r[f] - mean) / sd) ** 2)
+        scores.append(np.sqrt(sum(z2) / 3))
+    assert len(got) == len(scores)
+    assert np.allclose(np.sort(got.anomaly_score.to_numpy()), np.sort(np.array(scores)), rtol=1e-9, atol=1e-9)
+
+
+def test_preview_is_ordered_silver_rows(spark, sf0001):
+    from tollgate.plans import gold
+
+    rows = gold.silver_preview(spark, sf0001).collect()
+    assert len(rows) == 10
+    keys = [(r["tpep_pickup_datetime"], r["source_file"], r["total_amount"]) for r in rows]
+    assert keys == sorted(keys)
+    first = flow.silver_rows(spark, sf0001).orderBy(taxi.PICKUP).first()
+    assert rows[0]["tpep_pickup_datetime"] == first["tpep_pickup_datetime"]
