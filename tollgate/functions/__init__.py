@@ -1,0 +1 @@
+"""Column-level building blocks: quality rules and time buckets."""

@@ -1,0 +1 @@
+"""Published tables: versioned, committed together, or appended."""

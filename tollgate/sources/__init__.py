@@ -1,0 +1 @@
+"""Inputs: the landed-row tables and landing folders of files."""

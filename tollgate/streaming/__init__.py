@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving files and audit rows."""
