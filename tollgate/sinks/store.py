@@ -2,7 +2,8 @@
 
 Parquet has no transaction log, so an overwrite in place is neither atomic
 nor able to read its own target.  Tables here are therefore written as new
-versions (``<root>/<table>/<version>``) and made current by appending one
+versions (``<root>/<table>/v=<version>-<unique>``), never replacing a folder,
+and made current by appending one
 small commit file to ``<root>/_commits`` that names every table of the
 publication.  Spark's job commit makes that append all-or-nothing, so a stage
 that stops before its commit leaves the previous versions current, and a
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -39,14 +41,19 @@ class TableStore:
 
     # -- versioned tables -------------------------------------------------
     def version_path(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/v={version}"
+        """A fresh folder for one write of a version; nothing existing is replaced."""
+        return f"{self.root}/{name}/v={version}-{uuid.uuid4().hex[:12]}"
 
     def write_version(
         self, df: DataFrame, name: str, version: str, partition_by: Sequence[str] = ()
-    ) -> tuple[str, str, str, str]:
-        """Write ``df`` as a new, not yet visible version of table ``name``."""
+    ) -> tuple[str, str, str, str, str]:
+        """Write ``df`` as a new, not yet visible version of table ``name``.
+
+        Every write goes to its own new folder, so rerunning a version after a
+        failure never deletes or mixes with the earlier attempt's files.
+        """
         path = self.version_path(name, version)
-        w = df.write.mode("overwrite").format("parquet")
+        w = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(path)
