@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,16 @@ def quality_stream(
         if not files:
             return
         bronze, _ = batch_bronze(batch.sparkSession, files, expected, "stream-0001")
-        bronze = bronze.checkpoint()
-        validated = stamp_quality_run(Q.validate(bronze, rules), run)
-        write_batch(Q.rejected_rows(validated), f"{output_root}/rejected", batch_id)
-        counts = Q.rule_metrics(bronze, rules).select("rule_order", "quality_rule", "invalid_records", "total_records")
-        write_batch(counts, f"{output_root}/metric_counts", batch_id)
+        # Kept for the two writes of this batch only; recomputed from the
+        # batch's files if an executor holding it is lost.
+        bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            validated = stamp_quality_run(Q.validate(bronze, rules), run)
+            write_batch(Q.rejected_rows(validated), f"{output_root}/rejected", batch_id)
+            counts = Q.rule_metrics(bronze, rules).select("rule_order", "quality_rule", "invalid_records", "total_records")
+            write_batch(counts, f"{output_root}/metric_counts", batch_id)
+        finally:
+            bronze.unpersist()
 
     return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
 
@@ -99,7 +105,8 @@ def hourly_watermark_stream(
         if not files:
             return
         bronze, _ = batch_bronze(s, files, expected, "stream-0001")
-        silver = bronze.where(Q.approved_filter(rules)).select("source_file", taxi.PICKUP).checkpoint()
+        silver = bronze.where(Q.approved_filter(rules)).select("source_file", taxi.PICKUP)
+        silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
         prev_max = None
         try:
             earlier = read_batches(s, f"{output_root}/batch_max", MAX_SCHEMA).where(F.col(BATCH_COL) < batch_id)
@@ -137,6 +144,7 @@ def hourly_watermark_stream(
                 closed = closed & (F.col("window_end") > F.lit(wm).cast("timestamp"))
             done = inc.where(closed).groupBy("window_start", "window_end").agg(F.sum("trips").cast("bigint").alias("trips"))
             write_batch(done, f"{output_root}/emitted", batch_id)
+        silver.unpersist()
 
     return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
 
