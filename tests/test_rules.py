@@ -44,11 +44,13 @@ EDGE_ROWS = [
 @pytest.fixture()
 def edge(spark):
     rows = [r[:5] + (i,) for i, r in enumerate(EDGE_ROWS)]
-    return spark.createDataFrame(
+    df = spark.createDataFrame(
         rows,
-        "VendorID bigint, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, "
+        "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
         "passenger_count double, total_amount double, row_id int",
     )
+    # Wall times without a zone, read as timestamps in the UTC session.
+    return df.withColumns({c: F.col(c).cast("timestamp") for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")})
 
 
 def test_reasons_in_rule_order(edge):

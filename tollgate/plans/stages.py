@@ -68,7 +68,12 @@ def merge_inventory(store: TableStore, new_rows: DataFrame) -> int:
 
 
 def bronze_from_landing(
-    spark: SparkSession, expected: DataFrame, checks: DataFrame, run: RunStamp, contract: Contract = taxi.TRIP_CONTRACT
+    spark: SparkSession,
+    expected: DataFrame,
+    checks: DataFrame,
+    run: RunStamp,
+    contract: Contract = taxi.TRIP_CONTRACT,
+    safe_cast: bool = False,
 ) -> DataFrame:
     """Bronze rows of the expected files, each file read with its own layout."""
     listed = checks.join(
@@ -76,7 +81,7 @@ def bronze_from_landing(
     )
     # One row per expected file: paths and their layout key (metadata only).
     files = [(r["path"], str(r["layout"])) for r in listed.select("path", "layout").collect()]
-    rows = L.scan_by_layout(spark, files, contract)
+    rows = L.scan_by_layout(spark, files, contract, safe_cast)
     urls = checked_broadcast(expected.select(F.col("file_name").alias("__f"), "source_url"))
     with_url = rows.join(urls, rows["source_file"] == urls["__f"], "inner").drop("__f")
     return derive_partitions(stamp_lineage(with_url, run), taxi.PICKUP).select(*taxi.BRONZE_COLUMNS)
@@ -88,6 +93,7 @@ def ingest(
     expected: DataFrame,
     landing_dir: str,
     run: RunStamp,
+    safe_cast: bool = False,
 ) -> DataFrame:
     """Audit, gate and publish Bronze; returns this run's inventory rows.
 
@@ -102,7 +108,7 @@ def ingest(
         raise IncompleteLandingError(
             f"run {run.run_id}: {g['succeeded']} of {g['expected']} expected files succeeded; Bronze not published"
         )
-    bronze = bronze_from_landing(spark, expected, checks, run)
+    bronze = bronze_from_landing(spark, expected, checks, run, safe_cast=safe_cast)
     store.publish({taxi.BRONZE_TABLE: (bronze, taxi.PARTITION_COLUMNS)}, version=run.run_id)
     return this_run
 

@@ -246,11 +246,15 @@ def file_inventory(expected: DataFrame, checks: DataFrame, run: RunStamp) -> Dat
     )
 
 
-def scan_by_layout(spark: SparkSession, files: Sequence[tuple[str, str]], contract: Contract) -> DataFrame:
+def scan_by_layout(
+    spark: SparkSession, files: Sequence[tuple[str, str]], contract: Contract, safe_cast: bool = False
+) -> DataFrame:
     """Read landed files, one scan per distinct physical layout, conformed and unioned.
 
     ``files`` are ``(path, layout_key)`` pairs.  Each scan reads its files with
-    their own schema; the file name comes from the scan's ``_metadata``.
+    their own schema; the file name comes from the scan's ``_metadata``.  With
+    ``safe_cast`` a value that does not cast becomes null (and then fails the
+    null rules) instead of failing the job.
     """
     from tollgate.operators.conform import conform_schema, union_by_name
 
@@ -260,5 +264,9 @@ def scan_by_layout(spark: SparkSession, files: Sequence[tuple[str, str]], contra
     frames = []
     for paths in groups.values():
         df = spark.read.parquet(*paths)
-        frames.append(conform_schema(df.withColumn("source_file", F.col("_metadata.file_name")), contract, keep=["source_file"]))
+        frames.append(
+            conform_schema(
+                df.withColumn("source_file", F.col("_metadata.file_name")), contract, keep=["source_file"], safe_cast=safe_cast
+            )
+        )
     return union_by_name(frames)
