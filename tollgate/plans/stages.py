@@ -156,7 +156,11 @@ def run_quality(
     entries = [store.write_version(silver.select(*taxi.SILVER_COLUMNS), taxi.SILVER_TABLE, run.run_id, taxi.PARTITION_COLUMNS)]
     counts = obs.get
     validated = stamp_quality_run(Q.validate(bronze, rules), run)
-    entries.append(store.write_version(Q.rejected_rows(validated), taxi.REJECTED_TABLE, run.run_id))
+    # Rejected rows are a few percent of Bronze, spread over every input
+    # split; a rebalance (only of those rows) lets adaptive execution write
+    # them as files of the advisory size instead of one small file per task.
+    rejected = Q.rejected_rows(validated).hint("rebalance")
+    entries.append(store.write_version(rejected, taxi.REJECTED_TABLE, run.run_id))
     total = int(counts["total"])
     rows = [
         (run.run_id, r.name, int(counts[f"v{i}"]), total, (counts[f"v{i}"] / total) if total else 0.0)
