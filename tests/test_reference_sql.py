@@ -18,6 +18,8 @@ CASES = [
     (landed.unlisted_file_report, ref.UNLISTED_FILES_SQL),
     (landed.partition_layout_report, ref.PARTITION_LAYOUT_SQL),
     (landed.volume_change_by_file, ref.VOLUME_CHANGE_SQL),
+    (landed.landing_delay_by_file, ref.LANDING_DELAY_SQL),
+    (quality.quality_by_dimension, ref.QUALITY_BY_DIMENSION_SQL),
     (quality.validate_rows, ref.VALIDATED_ROWS_SQL),
     (quality.rejected_rows, ref.REJECTED_ROWS_SQL),
     (stages.silver_quality, ref.SILVER_ROWS_SQL),

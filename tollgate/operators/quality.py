@@ -189,3 +189,35 @@ def status_counts(validated: DataFrame, by: Sequence[str | Column]) -> DataFrame
         F.count_if(F.col(STATUS) == APPROVED).alias("approved_records"),
         F.count_if(F.col(STATUS) == REJECTED).alias("rejected_records"),
     )
+
+
+def dimension_metrics(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per quality dimension: its rules, rows violating at least one of them, and their share.
+
+    One aggregate over the input; dimensions come from the rules themselves.
+    """
+    dims: dict[str, list[Rule]] = {}
+    for r in rules:
+        dims.setdefault(r.dimension, []).append(r)
+    order = list(dims)
+    agg = df.agg(
+        F.count(F.lit(1)).alias("total_records"),
+        *[F.count_if(~approved_filter(rs)).alias(f"d{i}") for i, rs in enumerate(dims.values())],
+    )
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(d).alias("dimension"),
+                F.lit(",".join(r.name for r in dims[d])).alias("rules"),
+                F.col(f"d{i}").alias("invalid_records"),
+            )
+            for i, d in enumerate(order)
+        ]
+    )
+    out = agg.select("total_records", F.inline(pairs))
+    return out.select(
+        "dimension", "rules",
+        F.col("invalid_records").cast("bigint").alias("invalid_records"),
+        F.col("total_records").cast("bigint").alias("total_records"),
+        ratio(F.col("invalid_records"), F.col("total_records")).alias("invalid_percentage"),
+    )

@@ -11,7 +11,7 @@ from tollgate.operators.conform import Contract, derive_partitions, stamp_lineag
 from tollgate.operators.quality import approved_filter
 from tollgate.plans import taxi
 from tollgate.plans.flow import bronze_rows, landed_rows, listed, manifest, silver_rows
-from tollgate.sources.tables import checked_broadcast
+from tollgate.sources.tables import checked_broadcast, read_table
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,3 +120,27 @@ def volume_change_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         change.alias("change_fraction"),
         F.coalesce(change < -0.2, F.lit(False)).alias("drop_alert"),
     )
+
+
+def landing_delay_by_file(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
+    """Per expected file: when it landed and how long after the end of its month.
+
+    ``landed_at`` is the earliest landing time recorded for the file's rows;
+    ``delay_hours`` counts from the first instant of the following month.
+    Files that never landed keep null times.
+    """
+    frames = [
+        read_table(spark, tables_dir, t).groupBy("landed_file").agg(F.min("landed_at").alias("landed_at"))
+        for t in ("trip_records", "trip_records_legacy")
+    ]
+    landed = frames[0].unionByName(frames[1]).groupBy("landed_file").agg(F.min("landed_at").alias("landed_at"))
+    m = manifest(spark, tables_dir).select(
+        "reference_month", "file_name",
+        F.add_months(F.make_date(F.lit(year), "reference_month", F.lit(1)), 1).cast("timestamp").alias("month_end"),
+    )
+    # One row per landed file on the right: bounded by the files in the landing zone.
+    j = m.join(F.broadcast(landed), m["file_name"] == landed["landed_file"], "left")
+    return j.select(
+        "reference_month", "file_name", "landed_at",
+        ((F.unix_seconds("landed_at") - F.unix_seconds("month_end")) / F.lit(3600.0)).alias("delay_hours"),
+    )

@@ -150,3 +150,9 @@ def dropoff_before_or_equal_pickup_rows(spark: SparkSession, tables_dir: str) ->
 
 def pickup_outside_expected_period_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _violating(spark, tables_dir, "pickup_outside_expected_period")
+
+
+def quality_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows failing each quality dimension (completeness, validity, consistency,
+    temporal conformity): a row counts once per dimension however many of its rules it breaks."""
+    return Q.dimension_metrics(bronze_rows(spark, tables_dir), taxi.trip_rules())

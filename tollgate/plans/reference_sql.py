@@ -658,3 +658,35 @@ SELECT f.reference_month, f.total_trips, f.avg_total_amount, d.dedup_trips, d.de
        f.total_trips - d.dedup_trips AS removed_trips
 FROM full_months f JOIN dedup_months d USING (reference_month)
 """
+
+QUALITY_BY_DIMENSION_SQL = FLOW + """
+SELECT 'completeness' AS dimension,
+       'vendor_id_null,pickup_datetime_null,dropoff_datetime_null,passenger_count_null,total_amount_null' AS rules,
+       count(*) FILTER (WHERE r1 OR r2 OR r3 OR r4 OR r6) AS invalid_records, count(*) AS total_records,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE r1 OR r2 OR r3 OR r4 OR r6) / count(*) END AS invalid_percentage
+FROM bronze
+UNION ALL
+SELECT 'validity', 'passenger_count_negative,total_amount_negative',
+       count(*) FILTER (WHERE r5 OR r7), count(*),
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE r5 OR r7) / count(*) END
+FROM bronze
+UNION ALL
+SELECT 'consistency', 'dropoff_before_or_equal_pickup', count(*) FILTER (WHERE r8), count(*),
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE r8) / count(*) END
+FROM bronze
+UNION ALL
+SELECT 'temporal conformity', 'pickup_outside_expected_period', count(*) FILTER (WHERE r9), count(*),
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE r9) / count(*) END
+FROM bronze
+"""
+
+LANDING_DELAY_SQL = """
+WITH landed AS (
+  SELECT landed_file, min(landed_at) AS landed_at FROM (
+    SELECT landed_file, landed_at FROM trip_records UNION ALL SELECT landed_file, landed_at FROM trip_records_legacy)
+  GROUP BY 1
+)
+SELECT m.reference_month, m.file_name, l.landed_at,
+       (epoch(l.landed_at) - epoch(make_timestamp(2023, m.reference_month, 1, 0, 0, 0) + INTERVAL 1 MONTH)) / 3600.0 AS delay_hours
+FROM landing_manifest m LEFT JOIN landed l ON l.landed_file = m.file_name
+"""
