@@ -49,3 +49,20 @@ def test_expected_files_from_periods(spark, sf0001):
     prefix = manifest.first()["source_url"].rsplit("/", 1)[0] + "/"
     expected = L.expand_periods(spark, 2023, range(1, 6), taxi.FILE_NAME_TEMPLATE, prefix)
     assert sorted(map(tuple, expected.collect())) == sorted(map(tuple, manifest.select(*expected.columns).collect()))
+
+
+def test_published_tables_answer_sql(spark, sf0001, tmp_path):
+    from tollgate.plans.gold import MONTHLY_AMOUNT_SQL, HOURLY_PASSENGERS_SQL
+
+    store = TableStore(spark, str(tmp_path / "tables"))
+    store.publish({taxi.BRONZE_TABLE: (flow.bronze_rows(spark, sf0001), taxi.PARTITION_COLUMNS)}, "ingest-0001")
+    stages.run_quality(store, taxi.QUALITY_RUN)
+    stages.refresh_gold(store, "gold-1")
+    names = [r["table_name"] for r in store.tables().collect()]
+    assert names == sorted([taxi.BRONZE_TABLE, taxi.SILVER_TABLE, taxi.REJECTED_TABLE, taxi.METRICS_TABLE,
+                            taxi.GOLD_MONTHLY_TABLE, taxi.GOLD_HOURLY_TABLE])
+    store.register_views([taxi.SILVER_TABLE, taxi.GOLD_MONTHLY_TABLE])
+    by_sql = spark.sql(MONTHLY_AMOUNT_SQL.format(silver=taxi.SILVER_TABLE)).collect()
+    assert [tuple(r) for r in by_sql] == [tuple(r) for r in store.read(taxi.GOLD_MONTHLY_TABLE).orderBy("reference_month").collect()]
+    hourly = spark.sql(HOURLY_PASSENGERS_SQL.format(silver=taxi.SILVER_TABLE)).collect()
+    assert [tuple(r) for r in hourly] == [tuple(r) for r in store.read(taxi.GOLD_HOURLY_TABLE).orderBy("pickup_hour").collect()]

@@ -107,6 +107,17 @@ class TableStore:
             return reader.parquet(row["path"]).select(*schema.names)
         return reader.parquet(row["path"])
 
+    def tables(self) -> DataFrame:
+        """Every published table with its current version and commit time."""
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        latest = log.groupBy("table_name").agg(
+            F.max(F.struct("committed_at_ns", "version", "path")).alias("c")
+        )
+        return latest.select(
+            "table_name", F.col("c.version").alias("version"), F.col("c.path").alias("path"),
+            F.timestamp_micros(F.floor(F.col("c.committed_at_ns") / 1000).cast("bigint")).alias("committed_at"),
+        ).orderBy("table_name")
+
     # -- append-only tables -----------------------------------------------
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(f"{self.root}/{name}/log")
