@@ -105,9 +105,15 @@ def _hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _one_file_per_task(listing: DataFrame) -> DataFrame:
-    """Spread listed files over as many tasks as there are files (range-partitioned by path)."""
-    n = max(1, listing.count())
-    return listing.repartitionByRange(n, "path")
+    """Spread listed files over tasks, one file per task up to four tasks per core.
+
+    Beyond that bound (landing zones of many small files) each task takes a
+    contiguous range of paths, so the task count stays proportional to the
+    cluster, not to the number of files.
+    """
+    files = listing.count()
+    cap = 4 * listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartitionByRange(max(1, min(files, cap)), "path")
 
 
 def file_checksums(listing: DataFrame) -> DataFrame:
