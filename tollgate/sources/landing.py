@@ -12,16 +12,25 @@ bounded memory.
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.operators import conform as _conform
 from tollgate.operators.conform import Contract, RunStamp, resolve_columns
 
+# The file checks run inside Python tasks.  Their code travels with the task
+# (pickled by value), so executors need pandas and pyarrow but not this
+# package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(_conform)
+
 CHUNK_BYTES = 8 * 1024 * 1024
 
 LISTING_SCHEMA = "file_name string, path string, file_size_bytes bigint"
