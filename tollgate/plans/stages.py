@@ -3,8 +3,9 @@
 * ingestion: audit every expected file, append the audit rows, refuse to
   publish unless all succeeded, then read each file by its own layout and
   publish Bronze partitioned by pickup year and month;
-* quality: validate Bronze once, publish Silver, the rejected rows and the
-  per-rule metrics together (two writes and one aggregate over Bronze);
+* quality: validate Bronze and publish Silver, the rejected rows and the
+  per-rule metrics together, in two passes over Bronze (the Silver write
+  also counts every rule; the rejected-row write is the second pass);
 * Gold: one aggregate pass over Silver per Gold table, published together.
 
 Each stage reads only what the previous one published.
@@ -116,6 +117,7 @@ def ingest(
 def quality_outputs(
     bronze: DataFrame, run: RunStamp, rules: Sequence[Rule] | None = None
 ) -> dict[str, tuple[DataFrame, Sequence[str]]]:
+    """The three quality tables as lazy DataFrames (metrics as a separate aggregate)."""
     rules = taxi.trip_rules() if rules is None else rules
     validated = stamp_quality_run(Q.validate(bronze, rules), run)
     silver = stamp_quality_run(bronze.where(Q.approved_filter(rules)), run, before=taxi.PARTITION_COLUMNS)
