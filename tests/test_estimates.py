@@ -157,3 +157,16 @@ def test_preview_is_ordered_silver_rows(spark, sf0001):
     assert keys == sorted(keys)
     first = flow.silver_rows(spark, sf0001).orderBy(taxi.PICKUP).first()
     assert rows[0]["tpep_pickup_datetime"] == first["tpep_pickup_datetime"]
+
+
+def test_flow_rank_large_graph_path_agrees(spark, sf0001):
+    from tollgate.operators.graph import flow_rank
+
+    trips = flow.approved_raw_rows(spark, sf0001).where("PULocationID IS NOT NULL AND DOLocationID IS NOT NULL")
+    edges = trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    )
+    small = {r["node"]: r["rank"] for r in flow_rank(edges, tol=1e-11).collect()}
+    large = {r["node"]: r["rank"] for r in flow_rank(edges, tol=1e-11, max_iter=200, max_broadcast_nodes=1).collect()}
+    assert set(small) == set(large)
+    assert max(abs(small[k] - large[k]) for k in small) < 1e-9

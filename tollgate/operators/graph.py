@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The rank vector is broadcast into the edge join each step, so the node
-# count is bounded (zone graphs have a few hundred nodes).
+# Up to this many nodes the rank vector is broadcast into the edge join and
+# the dangling mass is spread with a window over one row per node; larger
+# graphs take the shuffled path below.
 MAX_NODES = 2_000_000
 
 
@@ -24,6 +25,7 @@ def flow_rank(
     tol: float = 1e-12,
     max_iter: int = 400,
     block: int = 10,
+    max_broadcast_nodes: int = MAX_NODES,
 ) -> DataFrame:
     """Rank per node for edges ``(src, dst, weight)``.
 
@@ -42,8 +44,8 @@ def flow_rank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    if n > MAX_NODES:
-        raise ValueError(f"{n} nodes exceed the supported {MAX_NODES}")
+    if n > max_broadcast_nodes:
+        return _flow_rank_shuffled(edges, out_w, nodes, n, damping, tol, max_iter)
     # Transition rows: normalised edges; a zero-weight self row per node so every
     # node receives a (possibly zero) contribution; and a row with a null target
     # per dangling node, whose sum is the rank mass D spread over all nodes.
@@ -84,3 +86,42 @@ def flow_rank(
         if change is None or change < tol:
             break
     return ranks.select("node", "rank")
+
+
+def _flow_rank_shuffled(
+    edges: DataFrame, out_w: DataFrame, nodes: DataFrame, n: int, damping: float, tol: float, max_iter: int
+) -> DataFrame:
+    """The same iteration for graphs too large to broadcast the rank vector.
+
+    Each step joins ranks to edges with a shuffle, takes the dangling mass as
+    one distributed aggregate (a single number on the driver), and checkpoints
+    the new ranks, so no step holds all nodes in one task.
+    """
+    trans = (
+        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")).checkpoint()
+    )
+    base = (1.0 - damping) / n
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), "dangling").checkpoint()
+    for _ in range(max_iter):
+        lost = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        sums = (
+            trans.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("r")), "src")
+            .groupBy("dst")
+            .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
+        )
+        new = (
+            ranks.select("node", "dangling", F.col("rank").alias("old"))
+            .join(sums, F.col("node") == F.col("dst"), "left")
+            .select(
+                "node",
+                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(lost / n))).alias("rank"),
+                "dangling",
+                "old",
+            )
+            .checkpoint()
+        )
+        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        ranks = new.drop("old")
+        if change is None or change < tol / 10:
+            break
+    return ranks.select("node", "rank")
