@@ -154,18 +154,27 @@ def exact_percentiles(
     ``p/d * n`` values ``<= v``; also the count ``trips`` and ``max_value``.
 
     The rank ``ceil(p * n / d)`` is computed in integers, so no floating-point
-    rounding can move it.  Values are first counted per (bucket, value) with
-    map-side combining; the running count is a window over those distinct
-    values per bucket, so its size follows the number of distinct values
-    (seconds of trip duration), not the number of rows.
+    rounding can move it.  The running count is a distributed prefix sum, so
+    no bucket is ever held by one task:
+
+    1. count rows per (bucket, value), combining map-side;
+    2. range-partition those counts by (bucket, value) and take running sums
+       inside each task (a window per task and bucket);
+    3. total each (task, bucket) - a table of tasks x buckets rows - and turn
+       the totals of earlier tasks into offsets, broadcast back.
     """
     counts = df.groupBy(bucket.alias(bucket_name), value.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
-    running = Window.partitionBy(bucket_name).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.select(
-        bucket_name, "__v", "__c",
-        F.sum("__c").over(running).alias("__cum"),
-        F.sum("__c").over(Window.partitionBy(bucket_name)).alias("__n"),
+    ranged = counts.repartitionByRange(bucket_name, "__v").withColumn("__p", F.spark_partition_id())
+    in_task = Window.partitionBy("__p", bucket_name).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__local", F.sum("__c").over(in_task)).checkpoint()
+    totals = local.groupBy("__p", bucket_name).agg(F.sum("__c").alias("__t"))
+    before = Window.partitionBy(bucket_name).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "__p", bucket_name,
+        F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
+        F.sum("__t").over(Window.partitionBy(bucket_name)).alias("__n"),
     )
+    cum = local.join(F.broadcast(offsets), ["__p", bucket_name]).withColumn("__cum", F.col("__off") + F.col("__local"))
     aggs = [
         F.min(F.when(F.col("__cum") >= F.expr(f"(__n * {p} + {d - 1}) div {d}"), F.col("__v"))).alias(n)
         for (p, d), n in zip(qs, names)
