@@ -170,3 +170,15 @@ def test_flow_rank_large_graph_path_agrees(spark, sf0001):
     large = {r["node"]: r["rank"] for r in flow_rank(edges, tol=1e-11, max_iter=200, max_broadcast_nodes=1).collect()}
     assert set(small) == set(large)
     assert max(abs(small[k] - large[k]) for k in small) < 1e-9
+
+
+def test_distinct_pairs_against_exact_sql(spark, sf001):
+    from tests.compare import run_reference
+    from tollgate.plans import reference_sql as ref
+
+    _, exact = run_reference(sf001, ref.APPROX_DISTINCT_ZONE_PAIRS_EXACT_SQL)
+    exact = {r[0]: (r[1], r[2]) for r in exact}
+    for r in estimates.approx_distinct_zone_pairs_by_month(spark, sf001).collect():
+        trips, pairs = exact[r["reference_month"]]
+        assert r["total_trips"] == trips
+        assert abs(r["approx_zone_pairs"] - pairs) <= 0.05 * pairs
