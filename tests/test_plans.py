@@ -1,6 +1,6 @@
 """Physical plans: pushdown, pruning, single scans and no Python on trip rows."""
 
-from tollgate.plans import flow, gold, quality, stages, taxi, zones
+from tollgate.plans import flow, gold, quality, stages, zones
 
 
 def _plan(df) -> str:

@@ -10,7 +10,7 @@ from tollgate.operators import profiling as P
 from tollgate.operators.conform import Contract, derive_partitions, stamp_lineage
 from tollgate.operators.quality import approved_filter
 from tollgate.plans import taxi
-from tollgate.plans.flow import bronze_rows, landed_rows, listed, manifest, silver_rows
+from tollgate.plans.flow import bronze_rows, landed_rows, listed, manifest
 from tollgate.sources.tables import checked_broadcast, read_table
 
 
