@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollgate.session import checkpointed
+
 # Up to this many nodes the rank vector is broadcast into the edge join and
 # the dangling mass is spread with a window over one row per node; larger
 # graphs take the shuffled path below.
@@ -36,10 +38,9 @@ def flow_rank(
     """
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
     ids = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = (
+    nodes = checkpointed(
         ids.join(out_w, ids["node"] == out_w["src"], "left")
         .select("node", (F.coalesce("W", F.lit(0.0)) == 0).alias("dangling"))
-        .checkpoint()
     )
     n = nodes.count()
     if n == 0:
@@ -49,7 +50,7 @@ def flow_rank(
     # Transition rows: normalised edges; a zero-weight self row per node so every
     # node receives a (possibly zero) contribution; and a row with a null target
     # per dangling node, whose sum is the rank mass D spread over all nodes.
-    trans = (
+    trans = checkpointed(
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
         .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
@@ -58,7 +59,6 @@ def flow_rank(
                 F.col("node").alias("src"), F.lit(None).cast(nodes.schema["node"].dataType).alias("dst"), F.lit(1.0).alias("p")
             )
         )
-        .checkpoint()
     )
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
@@ -76,7 +76,7 @@ def flow_rank(
                 (F.lit(base) + F.lit(damping) * (F.col("c") + F.coalesce("D", F.lit(0.0)) / F.lit(n))).alias("rank"),
             )
             steps += 1
-        ranks = ranks.checkpoint()
+        ranks = checkpointed(ranks)
         change = (
             ranks.alias("a")
             .join(previous.alias("b"), "node")
@@ -97,11 +97,9 @@ def _flow_rank_shuffled(
     one distributed aggregate (a single number on the driver), and checkpoints
     the new ranks, so no step holds all nodes in one task.
     """
-    trans = (
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")).checkpoint()
-    )
+    trans = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")))
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), "dangling").checkpoint()
+    ranks = checkpointed(nodes.select("node", F.lit(1.0 / n).alias("rank"), "dangling"))
     for _ in range(max_iter):
         lost = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         sums = (
@@ -118,8 +116,8 @@ def _flow_rank_shuffled(
                 "dangling",
                 "old",
             )
-            .checkpoint()
         )
+        new = checkpointed(new)
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.drop("old")
         if change is None or change < tol / 10:

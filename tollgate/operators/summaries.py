@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.time import in_period, month_label
+from tollgate.session import checkpointed
 
 
 def months_between(start: str, end: str) -> list[tuple[int, int]]:
@@ -166,7 +167,7 @@ def exact_percentiles(
     counts = df.groupBy(bucket.alias(bucket_name), value.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
     ranged = counts.repartitionByRange(bucket_name, "__v").withColumn("__p", F.spark_partition_id())
     in_task = Window.partitionBy("__p", bucket_name).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("__local", F.sum("__c").over(in_task)).checkpoint()
+    local = checkpointed(ranged.withColumn("__local", F.sum("__c").over(in_task)))
     totals = local.groupBy("__p", bucket_name).agg(F.sum("__c").alias("__t"))
     before = Window.partitionBy(bucket_name).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -16,6 +16,7 @@ from tollgate.functions.time import duration_micros, duration_seconds, month_lab
 from tollgate.operators.quality import STATUS, REJECTED
 from tollgate.plans import taxi
 from tollgate.plans.flow import approved_raw_rows, silver_rows, validated_rows
+from tollgate.session import checkpointed
 from tollgate.sources.tables import checked_broadcast, read_table
 
 
@@ -186,10 +187,9 @@ def hourly_demand_forecast(
     # Both sides hold at most one row per hour of the history window, so the
     # join is broadcast and the filled table (history_weeks * 168 rows) is
     # checkpointed once and reused by the two small aggregates below.
-    filled = (
+    filled = checkpointed(
         hours.join(F.broadcast(counts), "hour_start", "left")
         .select("week", "slot", F.coalesce("trips", F.lit(0)).cast("double").alias("trips"))
-        .checkpoint()
     )
     weekly = filled.groupBy("week").agg(F.sum("trips").alias("w"))
     level = weekly.agg(
@@ -240,10 +240,9 @@ def trip_anomaly_scores(spark: SparkSession, tables_dir: str, min_pair_trips: in
         stats += [F.avg(n).alias(f"{n}_m"), F.stddev_pop(n).alias(f"{n}_s")]
     # Pair baselines and the global baseline in one pass (grouping sets); the
     # result has at most one row per zone pair plus one and is checkpointed.
-    both = (
+    both = checkpointed(
         rows.groupingSets([["PULocationID", "DOLocationID"], []], "PULocationID", "DOLocationID")
         .agg(*stats, F.grouping_id().alias("gid"))
-        .checkpoint()
     )
     pairs = both.where((F.col("gid") == 0) & (F.col("pair_n") >= min_pair_trips)).drop("gid")
     glob = both.where(F.col("gid") != 0).select(

@@ -25,7 +25,7 @@ from tollgate.operators.conform import Contract, RunStamp, derive_partitions, st
 from tollgate.operators.summaries import layer_counts
 from tollgate.plans import taxi
 from tollgate.plans.gold import may_hourly_passengers, monthly_amount
-from tollgate.session import use_utc
+from tollgate.session import checkpointed, use_utc
 from tollgate.sinks.store import TableStore
 from tollgate.sources import landing as L
 from tollgate.sources.tables import checked_broadcast
@@ -49,7 +49,7 @@ def audit_landing(
     """This run's inventory rows and the per-file checks behind them."""
     use_utc(spark)
     listing = L.list_landing(spark, landing_dir)
-    checks = L.file_checks(listing, contract).checkpoint()
+    checks = checkpointed(L.file_checks(listing, contract))
     return L.file_inventory(expected, checks, run), checks
 
 
@@ -61,7 +61,7 @@ def read_inventory(store: TableStore) -> DataFrame:
 
 def merge_inventory(store: TableStore, new_rows: DataFrame) -> int:
     """Append only the (run, file) pairs the audit log does not hold yet."""
-    fresh = A.merge_new_runs(read_inventory(store), new_rows).checkpoint()
+    fresh = checkpointed(A.merge_new_runs(read_inventory(store), new_rows))
     n = fresh.count()
     if n:
         store.append(fresh, taxi.INVENTORY_TABLE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -45,3 +45,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-reused folder under the shared folder."""
     return f"{shared_dir(spark)}/tollgate-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder (eagerly, in one job).
+
+    The result's lineage starts at the checkpoint files, so later steps never
+    recompute ``df`` and survive the loss of any executor.  Makes sure the
+    session's checkpoint folder is set first (see :func:`shared_dir`).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollgate.operators.conform import Contract, derive_partitions
 from tollgate.plans import taxi
+from tollgate.session import checkpointed
 from tollgate.sources import landing as L
 from tollgate.sources.tables import checked_broadcast
 
@@ -97,7 +98,7 @@ def batch_bronze(
     )
     names = [f.file_name for f in files]
     exp = expected.where(F.col("file_name").isin(names))
-    checks = L.file_checks(listing, contract).checkpoint()
+    checks = checkpointed(L.file_checks(listing, contract))
     inv = L.file_inventory(exp, checks, _Stamp(run_id))
     inv = inv.join(F.broadcast(landed), inv["file_name"] == landed["__lf"]).select(
         *[F.col("landed_at").alias("ingestion_timestamp") if c == "ingestion_timestamp" else F.col(c) for c in inv.columns]
