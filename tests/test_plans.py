@@ -39,3 +39,16 @@ def test_no_python_evaluation_on_trip_rows(spark, sf001):
     for df in (flow.validated_rows(spark, sf001), zones.zone_flow_matrix(spark, sf001), gold.trip_duration_percentiles(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_rule_counts_ride_on_the_silver_write(spark, sf001):
+    from tollgate.plans import taxi
+
+    silver, _ = stages.observed_silver(flow.bronze_rows(spark, sf001), taxi.trip_rules(), taxi.QUALITY_RUN)
+    plan = _plan(silver)
+    assert "CollectMetrics" in plan
+    below = plan.split("CollectMetrics", 1)[1]
+    # Only the manifest broadcast lies below the observed node: no shuffle, so
+    # the counts are merged once per task of the write.
+    assert "Exchange hashpartitioning" not in below and "Exchange rangepartitioning" not in below
+    assert below.count("FileScan parquet") == 3

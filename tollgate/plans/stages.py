@@ -128,6 +128,22 @@ def quality_outputs(
     }
 
 
+def observed_silver(bronze: DataFrame, rules: Sequence[Rule], run: RunStamp):
+    """Silver rows of ``bronze`` and an observation counting every rule over all of Bronze.
+
+    The ``observe`` node sits below the approval filter, so writing the
+    returned Silver counts rules over every Bronze row in the same pass.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(f"quality_{run.run_id}")
+    observed = bronze.observe(
+        obs, F.count(F.lit(1)).alias("total"), *[F.count_if(r.violation).alias(f"v{i}") for i, r in enumerate(rules)]
+    )
+    silver = stamp_quality_run(observed.where(Q.approved_filter(rules)), run, before=taxi.PARTITION_COLUMNS)
+    return silver.select(*taxi.SILVER_COLUMNS), obs
+
+
 def run_quality(
     store: TableStore,
     run: RunStamp,
@@ -145,17 +161,11 @@ def run_quality(
     double-count); the rejected-row write is the second pass.  The metrics
     table is then built from those nine counts.
     """
-    from pyspark.sql import Observation
-
     use_utc(store.spark)
     rules = taxi.trip_rules() if rules is None else rules
     bronze = store.read(taxi.BRONZE_TABLE) if bronze is None else bronze
-    obs = Observation(f"quality_{run.run_id}")
-    observed = bronze.observe(
-        obs, F.count(F.lit(1)).alias("total"), *[F.count_if(r.violation).alias(f"v{i}") for i, r in enumerate(rules)]
-    )
-    silver = stamp_quality_run(observed.where(Q.approved_filter(rules)), run, before=taxi.PARTITION_COLUMNS)
-    entries = [store.write_version(silver.select(*taxi.SILVER_COLUMNS), taxi.SILVER_TABLE, run.run_id, taxi.PARTITION_COLUMNS)]
+    silver, obs = observed_silver(bronze, rules, run)
+    entries = [store.write_version(silver, taxi.SILVER_TABLE, run.run_id, taxi.PARTITION_COLUMNS)]
     counts = obs.get
     validated = stamp_quality_run(Q.validate(bronze, rules), run)
     # Rejected rows are a few percent of Bronze, spread over every input
