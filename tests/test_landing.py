@@ -145,3 +145,16 @@ def test_schema_drift_report(spark, scratch):
     assert jan["VendorID"]["source_column"] == "vendorid" and jan["VendorID"]["source_type"] == "int"
     assert jan["passenger_count"]["source_type"] == "bigint" and jan["passenger_count"]["cast_needed"] is True
     assert jan["tpep_pickup_datetime"]["source_type"] == "timestamp_ntz"
+
+
+def test_many_files_share_tasks_and_all_hash(spark, scratch):
+    cap = 4 * spark.sparkContext.defaultParallelism
+    count = cap + 7
+    for i in range(count):
+        # Small made-up payloads, one per file.
+        with open(os.path.join(scratch, f"part-{i:04d}.bin"), "wb") as f:
+            f.write(bytes([i % 251]) * (i + 1))
+    sums = {r["file_name"]: r for r in L.file_checksums(L.list_landing(spark, scratch)).collect()}
+    assert len(sums) == count
+    for name, r in sums.items():
+        assert r["sha256_checksum"] == _sha(os.path.join(scratch, name))
