@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tollgate.llm.tables import row_key
 from tollgate.llm.words import NOT_SPACE, Words, join_words, mix, split_words
+from tollgate.session import checkpointed
 from tollgate.sources.tables import read_table
 
 #: Difference covers by period: any two positions, moved on by the same number of words below the period, both fall on the cover.
@@ -18,6 +19,11 @@ COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14,
 #: Anchors are no shorter than this if a window allows, so that few chance repeats are followed up.
 ANCHOR_WORDS = 8
 FIRST_ID = -(2**63)
+#: A run of windows that goes on to the end of any text.
+ALL_WINDOWS = 2**30
+#: What changes from row to row comes first and what a document's rows share comes last, so that shuffled rows compress well.
+ANCHORS = "hash long, place int, repeated boolean, key long"
+WINDOWS = "hash long, place int, run int, id long, key long"
 
 
 def cover_for(window: int) -> tuple[int, int]:
@@ -51,11 +57,11 @@ def _anchors(window: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.where(extra, _spread(hashes), hashes).view(np.int64)),
-                        pa.array(keys[words.rows][text]),
                         pa.array(place.astype(np.int32)),
                         pa.array(repeated),
+                        pa.array(keys[words.rows][text]),
                     ],
-                    names=["hash", "key", "place", "repeated"],
+                    names=["hash", "place", "repeated", "key"],
                 )
 
     return read
@@ -133,12 +139,12 @@ def _windows(window: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.where(known, _spread(hashes), hashes)[heads].view(np.int64)),
-                        pa.array(ids[words.rows][text[heads]]),
                         pa.array(place[heads].astype(np.int32)),
-                        pa.array(keys[words.rows][text[heads]]),
                         pa.array(np.where(known[heads], run, 0).astype(np.int32)),
+                        pa.array(ids[words.rows][text[heads]]),
+                        pa.array(keys[words.rows][text[heads]]),
                     ],
-                    names=["hash", "id", "place", "key", "run"],
+                    names=["hash", "place", "run", "id", "key"],
                 )
 
     return read
@@ -171,7 +177,7 @@ def _kept_text(window: int):
             begin = runs.field("place").to_numpy().astype(np.int64)
             end = begin + runs.field("run").to_numpy() + window - 1
             for words in split_words(batch["text"], NOT_SPACE):
-                repeated = _marked(words, offsets, begin, end)
+                repeated = _marked(words, offsets, begin, end) & (words.counts >= window)[words.text_of]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"][words.rows],
@@ -186,6 +192,13 @@ def _kept_text(window: int):
     return read
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """Keys of the texts that equal one with a smaller id, by hash and length."""
+    rows = texts.where("text <> ''").select("key", "id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    first = rows.groupBy("hash", "size").agg(F.min(F.struct("id", F.col("key").alias("first_key"))).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return rows.join(first, ["hash", "size"]).where("key <> first.first_key").select("key").distinct()
+
+
 def without_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the words of passages that were there before.
 
@@ -197,7 +210,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "
     Two equal windows share an anchor, a shorter run of words, at a place that
     lies on the difference cover in both, so hashing 4 of 13 places finds every
     repeat.  Windows around a repeated anchor are then extended to their full
-    length and compared by hash; the first of each keeps its words.  Copies that
+    length and compared by hash; the first of each keeps its words.  Texts that equal an earlier one
+    are settled as a whole, so their windows are not compared.  Passages that
     meet in one task are settled there, so a passage in very many documents
     sends one row per block of text, not one per copy.
 
@@ -210,12 +224,15 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "
         F.col(id_col).cast("long").alias("doc_id"),
         F.col(text_col).alias("text"),
     )
-    anchors = texts.select("key", "text").mapInArrow(_anchors(window), "hash long, key long, place int, repeated boolean")
+    anchors = texts.select("key", "text").mapInArrow(_anchors(window), ANCHORS)
     repeated = anchors.repartition("hash").sortWithinPartitions("hash").mapInArrow(_repeated_anchors, "key long, place int")
     places = repeated.groupBy("key").agg(F.collect_list("place").alias("places"))
-    windows = texts.join(places.hint("shuffle_hash"), "key").mapInArrow(_windows(window), "hash long, id long, place int, key long, run int")
+    copies = checkpointed(later_copies(texts))
+    places = places.join(copies, "key", "left_anti")
+    windows = texts.join(places.hint("shuffle_hash"), "key").mapInArrow(_windows(window), WINDOWS)
     later = windows.repartition("hash").sortWithinPartitions("hash", "id", "place").mapInArrow(_later_windows, "key long, place int, run int")
-    runs = later.groupBy("key").agg(F.collect_list(F.struct("place", "run")).alias("runs"))
+    whole = copies.select("key", F.lit(0).alias("place"), F.lit(ALL_WINDOWS).alias("run"))
+    runs = later.unionByName(whole).groupBy("key").agg(F.collect_list(F.struct("place", "run")).alias("runs"))
     return texts.join(runs.hint("shuffle_hash"), "key", "left").mapInArrow(
         _kept_text(window), "doc_id long, row_key long, n_words long, n_removed long, kept_text string"
     )
