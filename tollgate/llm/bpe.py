@@ -15,12 +15,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.tables import text_or_empty
+from tollgate.llm.tables import map_texts, text_or_empty
 from tollgate.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words (and, apart from them, token pairs) whose result a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Stands for a word's end where tokens are looked up; no byte has this letter.
 END = "\n"
 #: White space as the tokenizer's normaliser sees it.
@@ -190,7 +190,7 @@ def encode(docs: DataFrame, path: str | None = None, text_col: str = "text", kee
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], "token_ids"])
 
     rows = docs.select(*keep, text_or_empty(text_col).alias("token_ids"))
-    return rows.mapInArrow(run, rows.withColumn("token_ids", F.col("token_ids").cast("binary")).schema)
+    return map_texts(rows, run, rows.withColumn("token_ids", F.col("token_ids").cast("binary")).schema)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -203,7 +203,7 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
             texts = pa.array((tokenizer.decode(ids.as_py()) for ids in batch["token_ids"]), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded_text"])
 
-    return encoded.mapInArrow(run, encoded.withColumn("decoded_text", F.lit("")).schema)
+    return map_texts(encoded, run, encoded.withColumn("decoded_text", F.lit("")).schema)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.tables import text_or_empty
+from tollgate.llm.tables import map_texts, text_or_empty
 from tollgate.sources.tables import read_table
 
 #: Tags that begin and end a block of text. Others (links, bold type) are part of the text around them.
@@ -144,7 +144,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=batch.schema.names)
 
     rows = pages.select(*keep, text_or_empty(html_col).alias("text"))
-    return rows.mapInArrow(run, rows.schema)
+    return map_texts(rows, run, rows.schema)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

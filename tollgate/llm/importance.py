@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.tables import row_key, text_or_empty, without_rows
+from tollgate.llm.tables import map_texts, row_key, text_or_empty, without_rows
 from tollgate.llm.words import NOT_SPACE, Words, split_words
 from tollgate.session import checkpointed
 from tollgate.sources.tables import read_table
@@ -71,7 +71,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ImportanceModel:
     sample = checkpointed(labelled_sample(labels))
     marked = docs.join(F.broadcast(sample), "doc_id", "left")
     target = F.coalesce(F.col("good") & ~F.col("held_out"), F.lit(False)).alias("good")
-    counts = marked.select("text", target).mapInArrow(_counts, "bucket long, raw long, target long")
+    counts = map_texts(marked.select("text", target), _counts, "bucket long, raw long, target long")
     raw, good = np.ones(BUCKETS), np.ones(BUCKETS)
     for r in counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect():
         raw[r[0]] += r[1]
@@ -118,7 +118,7 @@ def weights(docs: DataFrame, model: ImportanceModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(n), pa.array(total)], names=[*rest.schema.names, "n_ngrams", "log_weight"])
 
     schema = docs.drop("text").withColumn("n_ngrams", F.lit(0).cast("long")).withColumn("log_weight", F.lit(0.0)).schema
-    return docs.mapInArrow(run, schema)
+    return map_texts(docs, run, schema)
 
 
 def gumbel(key: Column, seed: int) -> Column:

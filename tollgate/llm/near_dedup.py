@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm.components import components
-from tollgate.llm.tables import SMALL_ROWS, row_key, without_rows
+from tollgate.llm.tables import SMALL_ROWS, map_texts, row_key, without_rows
 from tollgate.llm.words import NOT_SPACE, Words, mix, split_words
 from tollgate.session import checkpointed
 from tollgate.sources.tables import read_table
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = S
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), "text")
     schema = "doc_id long, row_key long, n_shingles long, set long, bands array<long>, sketch array<long>"
-    signed = checkpointed(rows.mapInArrow(_signatures(shingle_words), schema))
+    signed = checkpointed(map_texts(rows, _signatures(shingle_words), schema))
     sets = signed.groupBy("set").agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("key"))
     bands = signed.join(sets.select("set", "key"), "set").where("row_key = key").select("set", "bands", "sketch").dropDuplicates(["set"])
     found = components(likely_links(checkpointed(bands)))

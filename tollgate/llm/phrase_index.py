@@ -13,15 +13,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.tables import row_key, without_rows
+from tollgate.llm.tables import map_texts, row_key, without_rows
 from tollgate.llm.words import ALPHANUMERIC, split_words
 from tollgate.sources.tables import read_table
 
 WINDOW = 10
 #: Text held by one index segment. A longer document has a segment of its own.
-SEGMENT_BYTES = 2 << 20
+SEGMENT_BYTES = 1 << 20
 #: Benchmark text searched for in one pass over the index (tasks hold its phrases in memory); more text takes more passes.
 PASS_CHARS = 20_000_000
+#: Stands for the count of the padding after short phrases: never the rarest.
+ABSENT = np.iinfo(np.int64).max
 
 INDEX_SCHEMA = "segment long, term long, positions binary, keys array<long>, ids array<long>"
 MATCH_SCHEMA = "doc_id long, row_key long, n_words long, spans array<struct<start:int,end:int>>, item_ids array<long>, near_item_ids array<long>"
@@ -94,33 +96,30 @@ def build_index(docs: DataFrame, terms: np.ndarray | None = None, id_col: str =
                 )
 
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(segments, INDEX_SCHEMA)
-
-
-def _exact(lists: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
-    """Where a phrase starts: its terms' positions less their offsets, intersected from the rarest term on."""
-    order = np.argsort(counts, kind="stable")
-    starts = lists[order[0]] - order[0]
-    for offset in order[1:]:
-        if not len(starts):
-            break
-        held = lists[offset]
-        near = np.minimum(np.searchsorted(held, starts + offset), len(held) - 1)
-        starts = starts[held[near] == starts + offset]
-    return starts
-
-
-def _near(lists: list[np.ndarray], counts: np.ndarray, reach: int) -> np.ndarray:
-    """Positions of the rarest term with every other term at most ``reach`` words away."""
-    order = np.argsort(counts, kind="stable")
-    at = lists[order[0]]
-    for i in order[1:]:
-        if not len(at):
-            break
-        held = lists[i]
-        next_one = np.searchsorted(held, at - reach)
-        at = at[(next_one < len(held)) & (held[np.minimum(next_one, len(held) - 1)] <= at + reach)]
-    return at
+    return map_texts(rows, segments, INDEX_SCHEMA)
+
+
+class Postings:
+    """One segment's positions of all terms, as sorted numbers: the term in the upper half, the position in the lower."""
+
+    def __init__(self, terms: np.ndarray, lists: pa.Array):
+        """``lists`` holds each term's positions as 32-bit integers."""
+        _, offsets, data = lists.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int32)[lists.offset : lists.offset + len(lists) + 1]
+        places = np.frombuffer(data, dtype=np.int32, count=bounds[-1] // 4)[bounds[0] // 4 :] if len(lists) else np.empty(0, np.int32)
+        self.at = np.sort((np.repeat(terms, np.diff(bounds) // 4) << 32) | places)
+
+    def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All positions of the given terms, with the place in ``terms`` each belongs to."""
+        begin, end = np.searchsorted(self.at, terms << 32), np.searchsorted(self.at, (terms + 1) << 32)
+        which = np.repeat(np.arange(len(terms)), end - begin)
+        inside = np.arange(len(which)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin)
+        return which, self.at[begin[which] + inside] & 0xFFFFFFFF
+
+    def within(self, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether each term is somewhere from ``low`` to ``high``."""
+        found = np.searchsorted(self.at, (terms << 32) | low)
+        return (low <= high) & (self.at[np.minimum(found, len(self.at) - 1)] <= ((terms << 32) | high)) & (found < len(self.at))
 
 
 def search_index(index: DataFrame, phrases: Phrases, reach: int = WINDOW) -> DataFrame:
@@ -129,44 +128,54 @@ def search_index(index: DataFrame, phrases: Phrases, reach: int = WINDOW) -> Dat
     ``spans`` are half-open word ranges covered by exact matches, merged;
     ``item_ids`` are the items with such a match.  ``near_item_ids`` are items
     of which all words of a phrase, in any order, lie within ``reach`` words of
-    the phrase's rarest word.  Segments are searched independently.
+    the phrase's rarest word, in the same document.  Segments are searched independently.
     """
     lengths = phrases.lengths
 
+    def matches(postings: Postings, counts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Phrase, document and start of every place where a phrase's words are near, and whether they match exactly.
+
+        Each phrase's lists are intersected from its rarest term on, for all phrases at once.
+        """
+        present = np.flatnonzero(counts[phrases.rows].min(axis=1, initial=ABSENT))
+        rows = phrases.rows[present]
+        order = np.argsort(counts[rows], axis=1, kind="stable")
+        which, at = postings.of(np.take_along_axis(rows, order[:, :1], axis=1)[:, 0])
+        doc = np.searchsorted(first, at, side="right") - 1
+        start = at - order[which, 0]
+        exact = (start >= first[doc]) & (start + lengths[present[which]] <= first[doc + 1])
+        for k in range(1, rows.shape[1]):
+            offset = order[which, k]
+            term = rows[which, offset]
+            used = term >= 0
+            near = postings.within(term, np.maximum(at - reach, first[doc]), np.minimum(at + reach, first[doc + 1] - 1))
+            exact &= ~used | postings.within(term, np.maximum(start + offset, 0), np.maximum(start + offset, 0))
+            kept = np.flatnonzero(near | ~used | exact)
+            which, at, doc, start, exact = which[kept], at[kept], doc[kept], start[kept], exact[kept]
+        return present[which], doc, start, exact
+
     def search(table: pa.Table) -> pa.Table:
-        term = table["term"].to_numpy(zero_copy_only=False)
+        table = table.combine_chunks()
         head = int(np.flatnonzero(table["term"].is_null().to_numpy())[0])
-        first = np.frombuffer(table["positions"][head].as_py(), dtype=np.int32)
+        first = np.frombuffer(table["positions"][head].as_py(), dtype=np.int32).astype(np.int64)
         keys, ids = table["keys"][head].as_py(), table["ids"][head].as_py()
         raw = table["term"].fill_null(0).to_numpy().view(np.uint64)
-        held = {}
-        counts = np.zeros(len(phrases.terms) + 1, dtype=np.int64)
-        counts[-1] = np.iinfo(np.int64).max
         numbers = np.minimum(np.searchsorted(phrases.terms, raw), max(len(phrases.terms) - 1, 0))
-        for i in range(len(term)):
-            if i != head and len(phrases.terms) and phrases.terms[numbers[i]] == raw[i]:
-                held[int(numbers[i])] = np.frombuffer(table["positions"][i].as_py(), dtype=np.int32).astype(np.int64)
-                counts[numbers[i]] = len(held[int(numbers[i])])
+        known = np.flatnonzero(phrases.terms[numbers] == raw) if len(phrases.terms) else np.empty(0, np.int64)
+        known = known[known != head]
+        postings = Postings(numbers[known], table["positions"].take(pa.array(known)).combine_chunks())
+        counts = np.append(np.bincount(postings.at >> 32, minlength=len(phrases.terms)), ABSENT)
         cover = np.zeros(int(first[-1]) + 1, dtype=np.int64)
         exact: dict[int, set] = {}
         near: dict[int, set] = {}
-        for p in np.flatnonzero(counts[phrases.rows].min(axis=1, initial=np.iinfo(np.int64).max)):
-            n = int(lengths[p])
-            row = phrases.rows[p, :n]
-            lists = [held[t] for t in row.tolist()]
-            at = _near(lists, counts[row], reach)
-            for doc in set((np.searchsorted(first, at, side="right") - 1).tolist()):
-                begin, end = first[doc], first[doc + 1]
-                within = [x[np.searchsorted(x, begin) : np.searchsorted(x, end)] for x in lists]
-                sizes = np.array([len(x) for x in within])
-                if not sizes.min() or not len(_near(within, sizes, reach)):
-                    continue
-                near.setdefault(doc, set()).update(phrases.items[p])
-                starts = _exact(within, sizes)
-                if len(starts):
-                    exact.setdefault(doc, set()).update(phrases.items[p])
-                    np.add.at(cover, starts, 1)
-                    np.add.at(cover, starts + n, -1)
+        if len(postings.at):
+            phrase, doc, start, same = matches(postings, counts, first)
+            for p, d, e in set(zip(phrase.tolist(), doc.tolist(), same.tolist())):
+                near.setdefault(d, set()).update(phrases.items[p])
+                if e:
+                    exact.setdefault(d, set()).update(phrases.items[p])
+            np.add.at(cover, start[same], 1)
+            np.add.at(cover, start[same] + lengths[phrase[same]], -1)
         hit = np.concatenate([[0], (np.cumsum(cover[:-1]) > 0).astype(np.int8), [0]])
         spans: dict[int, list] = {}
         for doc in exact:

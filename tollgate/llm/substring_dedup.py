@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.tables import row_key
+from tollgate.llm.tables import map_texts, row_key
 from tollgate.llm.words import NOT_SPACE, Words, join_words, mix, split_words
 from tollgate.session import checkpointed
 from tollgate.sources.tables import read_table
@@ -224,7 +224,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "
         F.col(id_col).cast("long").alias("doc_id"),
         F.col(text_col).alias("text"),
     )
-    anchors = texts.select("key", "text").mapInArrow(_anchors(window), ANCHORS)
+    anchors = map_texts(texts.select("key", "text"), _anchors(window), ANCHORS)
     repeated = anchors.repartition("hash").sortWithinPartitions("hash").mapInArrow(_repeated_anchors, "key long, place int")
     places = repeated.groupBy("key").agg(F.collect_list("place").alias("places"))
     copies = checkpointed(later_copies(texts))

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: A side of a join is broadcast only up to this many rows of a few numbers each (some tens of MB at most).
 SMALL_ROWS = 200_000
 
 
+#: Rows of text that a Python task takes at once. Texts are far longer than most values, and Spark's default of 10,000 rows can fill a worker.
+TEXT_ROWS = 1000
+
+
+def map_texts(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow`` with batches of at most ``TEXT_ROWS`` rows, set for the session unless it has a lower limit."""
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(rows.sparkSession.conf.get(limit)) <= TEXT_ROWS:
+        rows.sparkSession.conf.set(limit, TEXT_ROWS)
+    return rows.mapInArrow(run, schema)
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
