@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tollgate.session import checkpointed
+
 #: A side of a join is broadcast only up to this many rows of a few numbers each (some tens of MB at most).
 SMALL_ROWS = 200_000
 
@@ -49,6 +51,6 @@ def without_rows(docs: DataFrame, dropped_keys: DataFrame, id_col: str = "doc_id
     are; more are joined by a shuffle.
     """
     name = free_name(docs, "dropped")
-    dropped = dropped_keys.toDF(name)
+    dropped = checkpointed(dropped_keys.toDF(name))
     few = dropped.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
     return docs.join(F.broadcast(dropped) if few else dropped, row_key(id_col, text_col) == F.col(name), "left_anti")
