@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -52,9 +54,13 @@ def test_heavy_hitters_bounds(spark, sf001):
 
 def test_sample_is_reproducible_and_sized(spark, sf001):
     a = estimates.silver_sample(spark, sf001)
-    b = estimates.silver_sample(spark, sf001)
-    ra, rb = sorted(map(tuple, a.collect())), sorted(map(tuple, b.collect()))
-    assert ra == rb
+    ra = sorted(map(tuple, a.collect()))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")  # other tasks, same rows
+    try:
+        assert sorted(map(tuple, estimates.silver_sample(spark, sf001).collect())) == ra
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     n = flow.silver_rows(spark, sf001).count()
     assert abs(len(ra) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 2
 
@@ -167,7 +173,7 @@ def test_flow_rank_large_graph_path_agrees(spark, sf0001):
         F.count(F.lit(1)).cast("double").alias("weight")
     )
     small = {r["node"]: r["rank"] for r in flow_rank(edges, tol=1e-11).collect()}
-    large = {r["node"]: r["rank"] for r in flow_rank(edges, tol=1e-11, max_iter=200, max_broadcast_nodes=1).collect()}
+    large = {r["node"]: r["rank"] for r in flow_rank(edges, tol=1e-11, broadcast_nodes=1).collect()}
     assert set(small) == set(large)
     assert max(abs(small[k] - large[k]) for k in small) < 1e-9
 
@@ -182,3 +188,25 @@ def test_distinct_pairs_against_exact_sql(spark, sf001):
         trips, pairs = exact[r["reference_month"]]
         assert r["total_trips"] == trips
         assert abs(r["approx_zone_pairs"] - pairs) <= 0.05 * pairs
+
+
+def test_forecast_covers_the_horizon(spark, sf0001):
+    rows = estimates.hourly_demand_forecast(spark, sf0001, horizon_hours=336).collect()
+    assert len({r["forecast_hour"] for r in rows}) == len(rows) == 336
+
+
+def test_ranking_says_when_it_has_not_converged(spark):
+    from tollgate.operators.graph import NotConvergedError, flow_rank
+
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, 2.0)], "src long, dst long, weight double")
+    with pytest.raises(NotConvergedError):
+        flow_rank(edges, max_iter=10)
+
+
+def test_balance_finds_an_altered_gold_month(spark, sf0001):
+    from tollgate.plans import gold, quality
+
+    monthly = gold.gold_monthly_from_tables(spark, sf0001)
+    altered = monthly.withColumn("total_trips", F.col("total_trips") + (F.col("reference_month") == "2023-03").cast("int"))
+    rows = quality.layer_balance(flow.validated_rows(spark, sf0001), altered).collect()
+    assert {r["reference_month"] for r in rows if not r["balanced"]} == {"2023-03"}

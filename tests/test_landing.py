@@ -158,3 +158,36 @@ def test_many_files_share_tasks_and_all_hash(spark, scratch):
     assert len(sums) == count
     for name, r in sums.items():
         assert r["sha256_checksum"] == _sha(os.path.join(scratch, name))
+
+
+def test_reused_run_id_needs_the_same_outcome(spark, scratch, tmp_path):
+    zone = _zone(scratch)
+    store = TableStore(spark, str(tmp_path / "tables"))
+    stages.ingest(spark, store, _manifest(spark), zone, RUN)
+    stages.ingest(spark, store, _manifest(spark), zone, RUN)
+    assert stages.read_inventory(store).count() == 5
+    before = store.read(taxi.BRONZE_TABLE).count()
+    (tmp_path / "partial").mkdir()
+    partial = _zone(str(tmp_path / "partial"), skip=[3])
+    with pytest.raises(stages.ReusedRunError):
+        stages.ingest(spark, store, _manifest(spark), partial, RUN)
+    assert store.read(taxi.BRONZE_TABLE).count() == before
+
+
+def test_unexpected_files_are_not_opened(spark, scratch):
+    zone = _zone(scratch, extra=["trip_data_2023-06.parquet"])
+    _, checks = stages.audit_landing(spark, _manifest(spark), zone, RUN)
+    assert "trip_data_2023-06.parquet" not in {r["file_name"] for r in checks.collect()}
+
+
+def test_stream_output_keeps_to_its_checkpoint(spark, scratch, tmp_path):
+    from tollgate.streaming import landing_stream
+
+    zone, out = _zone(scratch, skip=[2, 3, 4, 5]), str(tmp_path / "out")
+    for _ in range(2):
+        landing_stream.bronze_stream(spark, zone, _manifest(spark), out, str(tmp_path / "first")).awaitTermination()
+    rows = landing_stream.read_stream_bronze(spark, out).count()
+    assert rows > 0
+    with pytest.raises(landing_stream.ForeignOutputError):
+        landing_stream.bronze_stream(spark, zone, _manifest(spark), out, str(tmp_path / "second"))
+    assert landing_stream.read_stream_bronze(spark, out).count() == rows

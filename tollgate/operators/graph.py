@@ -10,15 +10,17 @@ change since the previous block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.session import checkpointed
 
-# Up to this many nodes the rank vector is broadcast into the edge join and
-# the dangling mass is spread with a window over one row per node; larger
-# graphs take the shuffled path below.
-MAX_NODES = 2_000_000
+#: Up to this many nodes the ranks are broadcast into the edge join; more are joined by a shuffle.
+BROADCAST_NODES = 200_000
+
+
+class NotConvergedError(RuntimeError):
+    """The ranks still changed by more than the tolerance after the last step."""
 
 
 def flow_rank(
@@ -27,99 +29,36 @@ def flow_rank(
     tol: float = 1e-12,
     max_iter: int = 400,
     block: int = 10,
-    max_broadcast_nodes: int = MAX_NODES,
+    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """Rank per node for edges ``(src, dst, weight)``.
 
     Solves ``r(v) = (1 - d) / N + d * (sum_u r(u) w(u, v) / W(u) + D / N)``
     where ``W(u)`` is ``u``'s outgoing weight and ``D`` the rank held by nodes
-    without outgoing weight.  Iterates until the L1 change over a block falls
-    below ``tol`` (or ``max_iter`` steps).  Returns ``(node, rank)``.
+    without outgoing weight.  ``D`` only adds the same amount to every node's base, so
+    the steps leave it out and the ranks are scaled to sum to 1 at the end.
+    Iterates until the relative L1 change over a block falls below ``tol``;
+    raises :class:`NotConvergedError` after ``max_iter`` steps.  Returns ``(node, rank)``.
     """
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
+    out_w = edges.groupBy("src").agg(F.sum("weight").alias("W")).where("W > 0")
     ids = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = checkpointed(
-        ids.join(out_w, ids["node"] == out_w["src"], "left")
-        .select("node", (F.coalesce("W", F.lit(0.0)) == 0).alias("dangling"))
-    )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    if n > max_broadcast_nodes:
-        return _flow_rank_shuffled(edges, out_w, nodes, n, damping, tol, max_iter)
-    # Transition rows: normalised edges; a zero-weight self row per node so every
-    # node receives a (possibly zero) contribution; and a row with a null target
-    # per dangling node, whose sum is the rank mass D spread over all nodes.
+    # Normalised edges, and a row of no weight per node so that every node keeps its base.
     trans = checkpointed(
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
-        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
-        .unionByName(
-            nodes.where("dangling").select(
-                F.col("node").alias("src"), F.lit(None).cast(nodes.schema["node"].dataType).alias("dst"), F.lit(1.0).alias("p")
-            )
-        )
+        .unionByName(ids.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
     )
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    base = (1.0 - damping) / n
-    # One row per node plus one: the window that spreads D is bounded by the node count.
-    everything = Window.partitionBy()
-    steps = 0
-    while steps < max_iter:
+    ranks = trans.where("src = dst").select(F.col("src").alias("node")).distinct().select("node", F.lit(1.0).alias("rank"))
+    few = ranks.limit(broadcast_nodes + 1).count() <= broadcast_nodes
+    for _ in range(0, max_iter, block):
         previous = ranks
         for _ in range(block):
-            r_src = F.broadcast(ranks.select(F.col("node").alias("src"), F.col("rank").alias("r")))
-            sums = trans.join(r_src, "src").groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c"))
-            spread = sums.select("dst", "c", F.sum(F.when(F.col("dst").isNull(), F.col("c"))).over(everything).alias("D"))
-            ranks = spread.where(F.col("dst").isNotNull()).select(
-                F.col("dst").alias("node"),
-                (F.lit(base) + F.lit(damping) * (F.col("c") + F.coalesce("D", F.lit(0.0)) / F.lit(n))).alias("rank"),
-            )
-            steps += 1
+            source = ranks.select(F.col("node").alias("src"), F.col("rank").alias("r"))
+            flow = trans.join(F.broadcast(source) if few else source, "src").groupBy(F.col("dst").alias("node"))
+            ranks = flow.agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("r") * F.col("p"))).alias("rank"))
         ranks = checkpointed(ranks)
-        change = (
-            ranks.alias("a")
-            .join(previous.alias("b"), "node")
-            .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("delta"))
-            .first()["delta"]
-        )
-        if change is None or change < tol:
-            break
-    return ranks.select("node", "rank")
-
-
-def _flow_rank_shuffled(
-    edges: DataFrame, out_w: DataFrame, nodes: DataFrame, n: int, damping: float, tol: float, max_iter: int
-) -> DataFrame:
-    """The same iteration for graphs too large to broadcast the rank vector.
-
-    Each step joins ranks to edges with a shuffle, takes the dangling mass as
-    one distributed aggregate (a single number on the driver), and checkpoints
-    the new ranks, so no step holds all nodes in one task.
-    """
-    trans = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")))
-    base = (1.0 - damping) / n
-    ranks = checkpointed(nodes.select("node", F.lit(1.0 / n).alias("rank"), "dangling"))
-    for _ in range(max_iter):
-        lost = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        sums = (
-            trans.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("r")), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
-        )
-        new = (
-            ranks.select("node", "dangling", F.col("rank").alias("old"))
-            .join(sums, F.col("node") == F.col("dst"), "left")
-            .select(
-                "node",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(lost / n))).alias("rank"),
-                "dangling",
-                "old",
-            )
-        )
-        new = checkpointed(new)
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
-        if change is None or change < tol / 10:
-            break
-    return ranks.select("node", "rank")
+        both = ranks.join(previous.select("node", F.col("rank").alias("old")), "node")
+        change, total = both.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum("rank")).first()
+        if change is None or change < tol * total:
+            return ranks.select("node", (F.col("rank") / F.lit(total or 1.0)).alias("rank"))
+    raise NotConvergedError(f"the ranks still change by {change / total:.1e} after {max_iter} steps")

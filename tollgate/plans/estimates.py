@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tollgate.functions.time import duration_micros, duration_seconds, month_label
 from tollgate.operators.quality import STATUS, REJECTED
 from tollgate.plans import taxi
-from tollgate.plans.flow import approved_raw_rows, silver_rows, validated_rows
+from tollgate.plans.flow import approved_raw_rows, bronze_rows, silver_from_bronze, silver_rows, validated_rows
 from tollgate.session import checkpointed
 from tollgate.sources.tables import checked_broadcast, read_table
 
@@ -72,10 +72,12 @@ def heavy_hitter_pickup_zones(spark: SparkSession, tables_dir: str, share: float
 def silver_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20230601) -> DataFrame:
     """Bernoulli sample of Silver rows, each kept independently with ``fraction``.
 
-    Silver is derived by narrow steps from the files, so partitions and their
-    row order are fixed by the input and the same seed gives the same rows.
+    A row's draw is a hash of its file, its position there and the seed, so the
+    same input gives the same sample however Spark splits the files into tasks.
     """
-    return silver_rows(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    bits = F.shiftrightunsigned(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), 11)
+    drawn = bits.cast("double") * F.lit(2.0**-53) < F.lit(fraction)
+    return silver_from_bronze(bronze_rows(spark, tables_dir, only=drawn))
 
 
 def _regression_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,14 +198,14 @@ def hourly_demand_forecast(
         F.max(F.when(F.col("week") == history_weeks - 1, F.col("w"))).alias("last"), F.avg("w").alias("mean_w")
     ).select(F.coalesce(F.try_divide("last", "mean_w"), F.lit(1.0)).alias("level"))
     per_slot = filled.groupBy("slot").agg(F.avg("trips").alias("mean"), F.stddev_pop("trips").alias("sd"))
-    fc = F.broadcast(per_slot).crossJoin(F.broadcast(level)).select(
-        (start + F.make_dt_interval(hours=F.col("slot"))).alias("forecast_hour"),
+    ahead = spark.range(horizon_hours).select(F.col("id").cast("int").alias("ahead"), (F.col("id") % 168).cast("int").alias("slot"))
+    fc = ahead.join(F.broadcast(per_slot), "slot").crossJoin(F.broadcast(level)).select(
+        (start + F.make_dt_interval(hours=F.col("ahead"))).alias("forecast_hour"),
         (F.col("mean") * F.col("level")).alias("forecast_trips"),
         F.greatest(F.lit(0.0), F.col("mean") * F.col("level") - 2 * F.col("sd")).alias("lower"),
         (F.col("mean") * F.col("level") + 2 * F.col("sd")).alias("upper"),
         F.lit(history_weeks).alias("history_weeks"),
     )
-    fc = fc.where(F.col("forecast_hour") < start + F.make_dt_interval(hours=F.lit(horizon_hours)))
     iso = ((F.dayofweek("forecast_hour") + 5) % 7 + 1).cast("int")
     return fc.select(
         "forecast_hour", iso.alias("iso_weekday"), F.hour("forecast_hour").cast("int").alias("pickup_hour"),

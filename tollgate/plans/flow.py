@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.rules import Rule
@@ -32,12 +32,15 @@ from tollgate.sources.tables import TRIP_TABLES, checked_broadcast, read_table
 
 
 def landed_rows(
-    spark: SparkSession, tables_dir: str, contract: Contract = taxi.TRIP_CONTRACT
+    spark: SparkSession, tables_dir: str, contract: Contract = taxi.TRIP_CONTRACT, only: Column | None = None
 ) -> DataFrame:
-    """Rows of both trip tables conformed to ``contract``, with ``landed_file`` in front."""
+    """Rows of both trip tables conformed to ``contract``, with ``landed_file`` in front.
+
+    ``only`` filters the stored rows; it may use Spark's ``_metadata`` of their files.
+    """
     use_utc(spark)
     frames = [
-        conform_schema(read_table(spark, tables_dir, t), contract, keep=["landed_file"])
+        conform_schema(read_table(spark, tables_dir, t).where(F.lit(True) if only is None else only), contract, keep=["landed_file"])
         for t in TRIP_TABLES
     ]
     return union_by_name(frames)
@@ -62,10 +65,10 @@ def listed(rows: DataFrame, manifest_df: DataFrame, file_col: str = "landed_file
 
 
 def bronze_rows(
-    spark: SparkSession, tables_dir: str, run: RunStamp = taxi.INGEST_RUN
+    spark: SparkSession, tables_dir: str, run: RunStamp = taxi.INGEST_RUN, only: Column | None = None
 ) -> DataFrame:
     """Bronze: the five contract columns, lineage and pickup partitions."""
-    rows = listed(landed_rows(spark, tables_dir), manifest(spark, tables_dir))
+    rows = listed(landed_rows(spark, tables_dir, only=only), manifest(spark, tables_dir))
     return derive_partitions(stamp_lineage(rows, run), taxi.PICKUP)
 
 

@@ -10,6 +10,7 @@ from tollgate.functions.time import month_label
 from tollgate.operators import quality as Q
 from tollgate.plans import taxi
 from tollgate.plans.flow import bronze_rows, validated_rows
+from tollgate.plans.stages import gold_refresh
 
 
 def validate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,30 +87,31 @@ def refund_trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def layer_balance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze against approved plus rejected, and Silver against Gold, per pickup month.
+def layer_balance(validated: DataFrame, gold_monthly: DataFrame) -> DataFrame:
+    """Bronze against approved plus rejected, and Silver against the monthly Gold table, per pickup month.
 
-    Gold's monthly trip count is the number of Silver (approved) rows with that
-    pickup month, so all four counts come from one aggregate over the
-    validated rows: one pass, one shuffle of a few partial rows per task.
+    A month that Gold lacks counts as 0 trips there.
     """
-    v = validated_rows(spark, tables_dir)
-    approved = F.col(Q.STATUS) == Q.APPROVED
-    counts = v.groupBy(month_label(taxi.PICKUP).alias("reference_month")).agg(
+    counts = validated.groupBy(month_label(taxi.PICKUP).alias("reference_month")).agg(
         F.count(F.lit(1)).alias("bronze_records"),
-        F.count_if(approved).alias("approved_records"),
+        F.count_if(F.col(Q.STATUS) == Q.APPROVED).alias("approved_records"),
         F.count_if(F.col(Q.STATUS) == Q.REJECTED).alias("rejected_records"),
-        F.count_if(approved & F.col(taxi.PICKUP).isNotNull()).alias("gold_trips"),
     )
-    return counts.select(
-        "reference_month", "bronze_records", "approved_records", "rejected_records", "gold_trips",
-        (
-            (F.col("bronze_records") == F.col("approved_records") + F.col("rejected_records"))
-            & (F.col("gold_trips") == F.col("approved_records"))
-        ).alias("balanced"),
+    gold = gold_monthly.select(F.col("reference_month").alias("__month"), F.col("total_trips").alias("gold_trips"))
+    joined = counts.join(gold, F.col("reference_month").eqNullSafe(F.col("__month")), "left")
+    trips = F.coalesce("gold_trips", F.lit(0)).cast("bigint")
+    complete = F.col("bronze_records") == F.col("approved_records") + F.col("rejected_records")
+    return joined.select(
+        "reference_month", "bronze_records", "approved_records", "rejected_records", trips.alias("gold_trips"),
+        (complete & (trips == F.col("approved_records"))).alias("balanced"),
     )
 
 
+def layer_balance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The balance of all layers, with Gold as the Gold stage publishes it."""
+    return layer_balance(validated_rows(spark, tables_dir), gold_refresh(spark, tables_dir))
+
+
 def _violating(spark: SparkSession, tables_dir: str, rule_name: str) -> DataFrame:
     """Bronze rows that break one named rule of the built-in set."""
     rule = next(r for r in taxi.trip_rules() if r.name == rule_name)

@@ -43,12 +43,17 @@ class IncompleteLandingError(RuntimeError):
     """The completeness gate refused to publish: some expected file failed."""
 
 
+class ReusedRunError(RuntimeError):
+    """The audit log already holds this run id with another outcome."""
+
+
 def audit_landing(
     spark: SparkSession, expected: DataFrame, landing_dir: str, run: RunStamp, contract: Contract = taxi.TRIP_CONTRACT
 ) -> tuple[DataFrame, DataFrame]:
     """This run's inventory rows and the per-file checks behind them."""
     use_utc(spark)
-    listing = L.list_landing(spark, landing_dir)
+    names = checked_broadcast(expected.select("file_name").distinct())
+    listing = L.list_landing(spark, landing_dir).join(names, "file_name", "left_semi")
     checks = checkpointed(L.file_checks(listing, contract))
     return L.file_inventory(expected, checks, run), checks
 
@@ -99,12 +104,22 @@ def ingest(
     """Audit, gate and publish Bronze; returns this run's inventory rows.
 
     The inventory is appended before the gate, so a refused run is audited
-    and the previously published Bronze stays current.
+    and the previously published Bronze stays current.  The gate judges the
+    files as they are now.  A run id may be used again only with the same
+    outcome; otherwise the log would not say what was published.
     """
     inventory, checks = audit_landing(spark, expected, landing_dir, run)
+    inventory = checkpointed(inventory)
+    logged = read_inventory(store).where(F.col("ingestion_run_id") == run.run_id)
+    outcome = ["file_name", "status", "sha256_checksum"]
+    if logged.limit(1).count() and (
+        inventory.select(outcome).exceptAll(logged.select(outcome).distinct()).limit(1).count()
+        or logged.join(inventory, "file_name", "left_anti").limit(1).count()
+    ):
+        raise ReusedRunError(f"run {run.run_id} was audited before with another outcome; use a new run id")
     merge_inventory(store, inventory)
     this_run = read_inventory(store).where(F.col("ingestion_run_id") == run.run_id)
-    g = A.gate(this_run).first()
+    g = A.gate(inventory).first()
     if not g["complete"]:
         raise IncompleteLandingError(
             f"run {run.run_id}: {g['succeeded']} of {g['expected']} expected files succeeded; Bronze not published"

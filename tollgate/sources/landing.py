@@ -41,7 +41,7 @@ FOOTER_SCHEMA = (
 )
 
 
-def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
+def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     """Filesystem and path for a plain local path, a ``file:`` URI or any other URI."""
     if uri.startswith("file:"):
         path = uri[len("file:"):]
@@ -70,7 +70,7 @@ def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     Returns ``(file_name, path, file_size_bytes)``; a missing folder lists as empty.
     """
-    fs, root = _filesystem(landing_dir)
+    fs, root = filesystem(landing_dir)
     info = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True, recursive=False))
     rows = [
         (i.base_name, f"{landing_dir.rstrip('/')}/{i.base_name}", int(i.size))
@@ -105,7 +105,7 @@ def _hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         digests, sizes = [], []
         for path in pdf["path"]:
-            digest, size = _sha256(*_filesystem(path))
+            digest, size = _sha256(*filesystem(path))
             digests.append(digest)
             sizes.append(size)
         yield pd.DataFrame(
@@ -172,7 +172,7 @@ def _footer_reader(contract_names: Sequence[str]):
         for pdf in batches:
             out = []
             for name, path in zip(pdf["file_name"], pdf["path"]):
-                fs, p = _filesystem(path)
+                fs, p = filesystem(path)
                 ok, err, cols = _read_footer(fs, p, contract_names)
                 out.extend((name, path, ok, err, c, src, typ) for c, src, typ in cols)
             yield pd.DataFrame(
@@ -213,7 +213,7 @@ def _checker(contract_names: Sequence[str]):
         for pdf in batches:
             out = []
             for name, path in zip(pdf["file_name"], pdf["path"]):
-                fs, p = _filesystem(path)
+                fs, p = filesystem(path)
                 digest, size = _sha256(fs, p)
                 ok, err, cols = _read_footer(fs, p, contract_names)
                 layout = ";".join(f"{c}={src}:{typ}" for c, src, typ in cols)

@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -147,6 +148,36 @@ INVENTORY_SCHEMA = (
 )
 
 
+class ForeignOutputError(RuntimeError):
+    """The output was written under another checkpoint, or its checkpoint is gone."""
+
+
+def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Tie a stream's output to its checkpoint.
+
+    Output is keyed by micro-batch number, and a new checkpoint counts from 0 again:
+    its batches would replace or skip what the earlier stream wrote.  So the first start
+    notes the checkpoint beside the output, and later starts must continue it.
+    """
+    checkpoint = checkpoint.rstrip("/")
+    note = f"{output.rstrip('/')}/_checkpoint"
+    fs, folder = L.filesystem(checkpoint)
+    begun = fs.get_file_info(f"{folder}/commits").type != L.pafs.FileType.NotFound
+    try:
+        owner = spark.read.schema("checkpoint string").parquet(note).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        spark.createDataFrame([(checkpoint,)], "checkpoint string").coalesce(1).write.parquet(note)
+        return
+    if owner["checkpoint"] != checkpoint:
+        raise ForeignOutputError(f"{output} belongs to the stream with checkpoint {owner['checkpoint']}; continue that one or choose a new output")
+    fs, folder = L.filesystem(output.rstrip("/"))
+    written = [i for i in fs.get_file_info(L.pafs.FileSelector(folder)) if i.base_name != "_checkpoint"]
+    if written and not begun:
+        raise ForeignOutputError(f"{output} holds data but its checkpoint {checkpoint} is gone; choose a new output")
+
+
 def start(
     spark: SparkSession,
     watched_dir: str,
@@ -154,8 +185,15 @@ def start(
     handle: Callable[[DataFrame, int], None],
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    output: str | None = None,
 ) -> StreamingQuery:
-    """Start a file-arrival stream whose micro-batches go to ``handle(batch, id)``."""
+    """Start a file-arrival stream whose micro-batches go to ``handle(batch, id)``.
+
+    With ``output``, the folder it writes to, a stream that would not continue
+    that output's own checkpoint is refused (see :func:`claim_output`).
+    """
+    if output is not None:
+        claim_output(spark, output, checkpoint)
     w = file_arrivals(spark, watched_dir, max_files_per_trigger).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint
     )
@@ -186,7 +224,7 @@ def bronze_stream(
         write_batch(inv, f"{output_root}/inventory", batch_id)
         write_batch(bronze, f"{output_root}/bronze", batch_id, taxi.PARTITION_COLUMNS)
 
-    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
+    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now, output_root)
 
 
 def read_stream_bronze(spark: SparkSession, output_root: str) -> DataFrame:

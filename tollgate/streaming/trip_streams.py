@@ -56,7 +56,7 @@ def quality_stream(
         finally:
             bronze.unpersist()
 
-    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
+    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now, output_root)
 
 
 def running_metrics(spark: SparkSession, output_root: str) -> DataFrame:
@@ -146,7 +146,7 @@ def hourly_watermark_stream(
             write_batch(done, f"{output_root}/emitted", batch_id)
         silver.unpersist()
 
-    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
+    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now, output_root)
 
 
 def current_watermark(spark: SparkSession, output_root: str, delay: str = "2 days"):
@@ -237,7 +237,7 @@ def daily_upsert_stream(
             F.col("passenger_rows").cast("bigint").alias("passenger_rows"),
         ), ())}, version=version)
 
-    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now)
+    return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now, f"{store.root}/{DAILY_STATE}")
 
 
 def daily_summary_table(store: TableStore) -> DataFrame:
