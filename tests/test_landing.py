@@ -191,3 +191,14 @@ def test_stream_output_keeps_to_its_checkpoint(spark, scratch, tmp_path):
     with pytest.raises(landing_stream.ForeignOutputError):
         landing_stream.bronze_stream(spark, zone, _manifest(spark), out, str(tmp_path / "second"))
     assert landing_stream.read_stream_bronze(spark, out).count() == rows
+
+
+def test_old_parquet_times_are_instants(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    path = str(tmp_path / "old.parquet")
+    pq.write_table(pa.table({"t": [dt.datetime(2023, 1, 1)]}), path, use_deprecated_int96_timestamps=True)
+    assert L.spark_type_name(pq.read_schema(path).field("t").type) == spark.read.parquet(path).dtypes[0][1] == "timestamp"

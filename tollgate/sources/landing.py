@@ -144,7 +144,8 @@ def spark_type_name(t: pa.DataType) -> str:
     if t in _SPARK_TYPE_NAMES:
         return _SPARK_TYPE_NAMES[t]
     if pa.types.is_timestamp(t):
-        return "timestamp" if t.tz is not None else "timestamp_ntz"
+        # The old 96-bit times show as nanoseconds without a zone; Spark reads them as instants.
+        return "timestamp" if t.tz is not None or t.unit == "ns" else "timestamp_ntz"
     if pa.types.is_decimal(t):
         return f"decimal({t.precision},{t.scale})"
     return str(t)
