@@ -51,10 +51,6 @@ def approved_filter(rules: Sequence[Rule]) -> Column:
     return reduce(lambda a, b: a & b, [~r.flag() for r in rules])
 
 
-def approved_rows(validated: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return validated.where(F.col(STATUS) == APPROVED).select(*columns)
-
-
 def rejected_rows(validated: DataFrame) -> DataFrame:
     return validated.where(F.col(STATUS) == REJECTED)
 

@@ -49,11 +49,6 @@ def gold_monthly_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_amount(silver_rows(spark, tables_dir)).orderBy("reference_month")
 
 
-def hourly_passengers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips and mean passengers (2 decimals) per pickup hour of May 2023 in Silver."""
-    return may_hourly_passengers(silver_rows(spark, tables_dir)).orderBy("pickup_hour")
-
-
 def sql_over_silver(spark: SparkSession, silver: DataFrame, sql_template: str) -> DataFrame:
     """Register Silver as a view and answer a SQL question over it."""
     silver.createOrReplaceTempView("silver_yellow_taxi")
