@@ -93,6 +93,23 @@ def bronze_from_landing(
     return derive_partitions(stamp_lineage(with_url, run), taxi.PICKUP).select(*taxi.BRONZE_COLUMNS)
 
 
+def record_attempt(store: TableStore, inventory: DataFrame, run: RunStamp) -> None:
+    """Log this run's inventory rows, then refuse to go on unless every expected file succeeded."""
+    logged = read_inventory(store).where(F.col("ingestion_run_id") == run.run_id)
+    outcome = ["file_name", "status", "sha256_checksum"]
+    if logged.limit(1).count() and (
+        inventory.select(outcome).exceptAll(logged.select(outcome).distinct()).limit(1).count()
+        or logged.join(inventory, "file_name", "left_anti").limit(1).count()
+    ):
+        raise ReusedRunError(f"run {run.run_id} was audited before with another outcome; use a new run id")
+    merge_inventory(store, inventory)
+    g = A.gate(inventory).first()
+    if not g["complete"]:
+        raise IncompleteLandingError(
+            f"run {run.run_id}: {g['succeeded']} of {g['expected']} expected files succeeded; Bronze not published"
+        )
+
+
 def ingest(
     spark: SparkSession,
     store: TableStore,
@@ -109,24 +126,10 @@ def ingest(
     outcome; otherwise the log would not say what was published.
     """
     inventory, checks = audit_landing(spark, expected, landing_dir, run)
-    inventory = checkpointed(inventory)
-    logged = read_inventory(store).where(F.col("ingestion_run_id") == run.run_id)
-    outcome = ["file_name", "status", "sha256_checksum"]
-    if logged.limit(1).count() and (
-        inventory.select(outcome).exceptAll(logged.select(outcome).distinct()).limit(1).count()
-        or logged.join(inventory, "file_name", "left_anti").limit(1).count()
-    ):
-        raise ReusedRunError(f"run {run.run_id} was audited before with another outcome; use a new run id")
-    merge_inventory(store, inventory)
-    this_run = read_inventory(store).where(F.col("ingestion_run_id") == run.run_id)
-    g = A.gate(inventory).first()
-    if not g["complete"]:
-        raise IncompleteLandingError(
-            f"run {run.run_id}: {g['succeeded']} of {g['expected']} expected files succeeded; Bronze not published"
-        )
+    record_attempt(store, checkpointed(inventory), run)
     bronze = bronze_from_landing(spark, expected, checks, run, safe_cast=safe_cast)
     store.publish({taxi.BRONZE_TABLE: (bronze, taxi.PARTITION_COLUMNS)}, version=run.run_id)
-    return this_run
+    return read_inventory(store).where(F.col("ingestion_run_id") == run.run_id)
 
 
 def quality_outputs(
@@ -220,6 +223,56 @@ def refresh_gold(store: TableStore, version: str) -> None:
     )
 
 
+def redelivered_files(store: TableStore, inventory: DataFrame) -> list[str]:
+    """Expected files whose content is not the one that the published Bronze was made from.
+
+    Bronze rows name their run, and the audit log has that run's checksum.  So a delivery
+    that was logged but never published still counts as new.
+    """
+    made = store.read(taxi.BRONZE_TABLE).select(F.col("source_file").alias("file_name"), "ingestion_run_id").distinct()
+    current = made.join(read_inventory(store), ["file_name", "ingestion_run_id"]).select("file_name", "sha256_checksum").distinct()
+    return [r["file_name"] for r in inventory.join(current, ["file_name", "sha256_checksum"], "left_anti").select("file_name").collect()]
+
+
+def backfill(
+    spark: SparkSession, store: TableStore, expected: DataFrame, landing_dir: str, ingest_run: RunStamp, quality_run: RunStamp
+) -> list[str]:
+    """Take in files that were delivered again with new content; returns their names.
+
+    Only those files are read and checked against the rules.  Their old rows make way for the new ones in Bronze, Silver
+    and the rejected table; all other rows are carried over as they are, old run values included.  Metrics
+    and Gold are renewed over everything.  All layers become current in one commit, so a file that can't be
+    read changes none of them.
+    """
+    inventory, checks = audit_landing(spark, expected, landing_dir, ingest_run)
+    inventory = checkpointed(inventory)
+    record_attempt(store, inventory, ingest_run)
+    changed = redelivered_files(store, inventory)
+    if not changed:
+        return changed
+    new = F.col("source_file").isin(changed)
+    version, rules = quality_run.run_id, taxi.trip_rules()
+
+    def replaced(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, str, str, str, str]:
+        return store.write_version(store.read(table).where(~new).unionByName(rows), table, version, partition_by)
+
+    arrived = bronze_from_landing(spark, expected.where(F.col("file_name").isin(changed)), checks, ingest_run)
+    entries = [replaced(taxi.BRONZE_TABLE, arrived, taxi.PARTITION_COLUMNS)]
+    bronze = store.read_written(entries[0])
+    fresh = quality_outputs(bronze.where(new), quality_run, rules)
+    entries.append(replaced(taxi.SILVER_TABLE, fresh[taxi.SILVER_TABLE][0], taxi.PARTITION_COLUMNS))
+    silver = store.read_written(entries[1])
+    entries.append(replaced(taxi.REJECTED_TABLE, fresh[taxi.REJECTED_TABLE][0]))
+    renewed = {
+        taxi.METRICS_TABLE: Q.dq_metrics(bronze, rules, quality_run, taxi.SILVER_TABLE),
+        taxi.GOLD_MONTHLY_TABLE: monthly_amount(silver),
+        taxi.GOLD_HOURLY_TABLE: may_hourly_passengers(silver),
+    }
+    entries += [store.write_version(df, table, version) for table, df in renewed.items()]
+    store.commit(entries)
+    return changed
+
+
 PUBLISHED_LAYERS = {
     "bronze": taxi.BRONZE_TABLE,
     "silver": taxi.SILVER_TABLE,

@@ -11,9 +11,12 @@ stage that publishes several tables (Silver, rejected rows, metrics) makes
 them visible together.  Each commit row also carries the table's schema, so
 an empty partitioned table reads back with its columns.
 
-Append-only tables (the ingestion audit log) are plain Parquet appends under
+Append-only tables (the ingestion audit log) are plain appends under
 ``<root>/<table>/log``; each append is one Spark job whose files appear
 together at job commit.
+
+A store with a ``database`` also gives its tables names in the session
+catalog, so that other sessions can query them without knowing the folder.
 """
 
 from __future__ import annotations
@@ -31,10 +34,22 @@ from pyspark.sql.types import StructType
 COMMIT_SCHEMA = "table_name string, version string, path string, partition_by string, schema_json string, committed_at_ns bigint"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its folder does not exist (yet)."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under ``root``, written in ``format`` (any file format Spark reads and writes).
+
+    With a ``database``, each publication and append is also readable as ``database.table``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, format: str = "parquet", database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.format = format
+        self.database = database
         # INT64 microsecond timestamps carry min/max statistics, so range
         # predicates on pickup times can skip row groups (INT96 cannot).
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -53,7 +68,7 @@ class TableStore:
         failure never deletes or mixes with the earlier attempt's files.
         """
         path = self.version_path(name, version)
-        w = df.write.mode("errorifexists").format("parquet")
+        w = df.write.mode("errorifexists").format(self.format)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(path)
@@ -66,6 +81,27 @@ class TableStore:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
+        if self.database:
+            for name, _, path, parts, schema in entries:
+                self._name_table(name, path, StructType.fromJson(json.loads(schema)), parts.split(",") if parts else [])
+
+    def _name_table(self, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Point the catalog's ``name`` to the files at ``path``.
+
+        Only a name that stands for files elsewhere (an external table) is
+        taken over, so no files are ever removed.
+        """
+        full = f"`{self.database}`.`{name}`"
+        if self.spark.catalog.tableExists(full):
+            about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
+            if about.get("Type") != "EXTERNAL":
+                raise ValueError(f"{full} exists and owns its files; choose another database")
+            self.spark.sql(f"DROP TABLE {full}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        by = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {full} ({columns}) USING {self.format}{by} LOCATION '{path}'")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(full)
 
     def publish(self, tables: Mapping[str, tuple[DataFrame, Sequence[str]]], version: str) -> None:
         """Write every table as ``version`` and make them current together."""
@@ -88,7 +124,11 @@ class TableStore:
         try:
             self._current(name)
             return True
-        except (LookupError, AnalysisException):
+        except LookupError:
+            return False
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
             return False
 
     def current_version(self, name: str) -> str:
@@ -96,16 +136,22 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current version of ``name``; partition columns come last."""
-        row = self._current(name)
+        return self._load(self._current(name).asDict())
+
+    def read_written(self, entry: tuple[str, str, str, str, str]) -> DataFrame:
+        """A version from :meth:`write_version`, whether or not it is current yet."""
+        return self._load(dict(zip(("name", "version", "path", "partition_by", "schema_json"), entry)))
+
+    def _load(self, row: Mapping[str, str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(row["schema_json"]))
-        reader = self.spark.read.schema(schema).option("basePath", row["path"])
+        reader = self.spark.read.format(self.format).schema(schema).option("basePath", row["path"])
         if row["partition_by"]:
             parts = row["partition_by"].split(",")
             data = [f for f in schema.fields if f.name not in parts]
             ordered = StructType(data + [schema[p] for p in parts])
-            reader = self.spark.read.schema(ordered).option("basePath", row["path"])
-            return reader.parquet(row["path"]).select(*schema.names)
-        return reader.parquet(row["path"])
+            reader = self.spark.read.format(self.format).schema(ordered).option("basePath", row["path"])
+            return reader.load(row["path"]).select(*schema.names)
+        return reader.load(row["path"])
 
     def tables(self) -> DataFrame:
         """Every published table with its current version and commit time."""
@@ -120,17 +166,22 @@ class TableStore:
 
     # -- append-only tables -----------------------------------------------
     def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(f"{self.root}/{name}/log")
+        path = f"{self.root}/{name}/log"
+        df.write.mode("append").format(self.format).save(path)
+        if self.database:
+            self._name_table(name, path, df.schema)
 
     def exists_appended(self, name: str) -> bool:
         try:
-            self.spark.read.schema("x string").parquet(f"{self.root}/{name}/log")
+            self.read_appended(name, "x string")
             return True
-        except AnalysisException:
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
             return False
 
     def read_appended(self, name: str, schema: str | StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/log")
+        return self.spark.read.format(self.format).schema(schema).load(f"{self.root}/{name}/log")
 
     def register_views(self, names: Sequence[str]) -> None:
         """Expose current versions as temporary views for plain SQL."""

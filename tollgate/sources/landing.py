@@ -209,13 +209,13 @@ CHECKS_SCHEMA = (
 )
 
 
-def _checker(contract_names: Sequence[str]):
+def _checker(contract_names: Sequence[str], checksum: bool):
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for name, path in zip(pdf["file_name"], pdf["path"]):
                 fs, p = filesystem(path)
-                digest, size = _sha256(fs, p)
+                digest, size = _sha256(fs, p) if checksum else (None, fs.get_file_info(p).size)
                 ok, err, cols = _read_footer(fs, p, contract_names)
                 layout = ";".join(f"{c}={src}:{typ}" for c, src, typ in cols)
                 out.append((name, path, size, digest, ok, err, layout))
@@ -224,14 +224,15 @@ def _checker(contract_names: Sequence[str]):
     return check
 
 
-def file_checks(listing: DataFrame, contract: Contract) -> DataFrame:
+def file_checks(listing: DataFrame, contract: Contract, checksum: bool = True) -> DataFrame:
     """One row per landed file, from one task per file that opens it once.
 
     Size, SHA-256 (streamed in chunks), whether the footer reads and resolves
     every contract column, the error if not, and a layout key (source name
-    and type per contract column) that groups files for scanning.
+    and type per contract column) that groups files for scanning.  Without
+    ``checksum`` only the footers are read.
     """
-    return _one_file_per_task(listing).mapInPandas(_checker(contract.names), CHECKS_SCHEMA)
+    return _one_file_per_task(listing).mapInPandas(_checker(contract.names, checksum), CHECKS_SCHEMA)
 
 
 def file_inventory(expected: DataFrame, checks: DataFrame, run: RunStamp) -> DataFrame:

@@ -84,12 +84,14 @@ def batch_bronze(
     expected: DataFrame,
     run_id: str,
     contract: Contract = taxi.TRIP_CONTRACT,
+    checksum: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Bronze rows and inventory rows for the files of one micro-batch.
 
     Only files the manifest lists are ingested; each gets one inventory row
     stamped with the run id and its landing time.  ``ingestion_timestamp`` of
-    a Bronze row is its file's landing time.
+    a Bronze row is its file's landing time.  Jobs that drop the inventory
+    rows leave out the ``checksum``, so files are not read in full for it.
     """
     listing = spark.createDataFrame(
         [(f.file_name, f.path, f.size) for f in files], L.LISTING_SCHEMA
@@ -99,7 +101,7 @@ def batch_bronze(
     )
     names = [f.file_name for f in files]
     exp = expected.where(F.col("file_name").isin(names))
-    checks = checkpointed(L.file_checks(listing, contract))
+    checks = checkpointed(L.file_checks(listing, contract, checksum))
     inv = L.file_inventory(exp, checks, _Stamp(run_id))
     inv = inv.join(F.broadcast(landed), inv["file_name"] == landed["__lf"]).select(
         *[F.col("landed_at").alias("ingestion_timestamp") if c == "ingestion_timestamp" else F.col(c) for c in inv.columns]

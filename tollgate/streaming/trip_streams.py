@@ -19,7 +19,7 @@ from tollgate.functions.rules import Rule
 from tollgate.operators import quality as Q
 from tollgate.operators.conform import RunStamp, stamp_quality_run
 from tollgate.plans import taxi
-from tollgate.sinks.store import TableStore
+from tollgate.sinks.store import TableStore, is_missing
 from tollgate.streaming.landing_stream import BATCH_COL, batch_bronze, batch_files, read_batches, start, write_batch
 
 METRIC_COUNTS_SCHEMA = "rule_order int, quality_rule string, invalid_records bigint, total_records bigint"
@@ -44,7 +44,7 @@ def quality_stream(
         files = batch_files(batch)
         if not files:
             return
-        bronze, _ = batch_bronze(batch.sparkSession, files, expected, "stream-0001")
+        bronze, _ = batch_bronze(batch.sparkSession, files, expected, "stream-0001", checksum=False)
         # Kept for the two writes of this batch only; recomputed from the
         # batch's files if an executor holding it is lost.
         bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
@@ -104,15 +104,16 @@ def hourly_watermark_stream(
         files = batch_files(batch)
         if not files:
             return
-        bronze, _ = batch_bronze(s, files, expected, "stream-0001")
+        bronze, _ = batch_bronze(s, files, expected, "stream-0001", checksum=False)
         silver = bronze.where(Q.approved_filter(rules)).select("source_file", taxi.PICKUP)
         silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
-        prev_max = None
         try:
-            earlier = read_batches(s, f"{output_root}/batch_max", MAX_SCHEMA).where(F.col(BATCH_COL) < batch_id)
-            prev_max = earlier.agg(F.max("max_pickup")).first()[0]
-        except AnalysisException:
-            prev_max = None  # the table does not exist yet: no batch has committed
+            last = read_batches(s, f"{output_root}/batch_max", MAX_SCHEMA).where(F.col(BATCH_COL) < batch_id)
+            prev_max, prev_batch = last.agg(F.max("max_pickup"), F.max(BATCH_COL)).first()
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
+            prev_max = prev_batch = None  # no batch has committed yet
         wm = s.range(1).select((F.lit(prev_max).cast("timestamp") - F.expr(f"INTERVAL {delay}")).alias("w")).first()[0] if prev_max else None
         pickup = F.col(taxi.PICKUP)
         late = pickup < F.lit(wm).cast("timestamp") if wm is not None else F.lit(False)
@@ -130,52 +131,39 @@ def hourly_watermark_stream(
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips")
         )
         batch_max = silver.agg(F.max(pickup)).first()[0]
+        # Windows still open after the last batch go on counting; the rest is final and is not read again.
+        counts = hourly
+        if prev_batch is not None:
+            still_open = read_batches(s, f"{output_root}/open", HOURLY_SCHEMA).where(F.col(BATCH_COL) == prev_batch)
+            counts = counts.unionByName(still_open.drop(BATCH_COL))
+        counts = counts.groupBy("window_start", "window_end").agg(F.sum("trips").cast("bigint").alias("trips"))
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        # A window is emitted once, when the watermark passes its end: any later row for it would be late.
+        maxima = [m for m in (prev_max, batch_max) if m is not None]
+        new_wm = F.lit(max(maxima, default=None)).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        passed = F.coalesce(F.col("window_end") <= new_wm, F.lit(False))
         write_batch(per_file, f"{output_root}/late_by_file", batch_id)
-        write_batch(hourly, f"{output_root}/hourly_increments", batch_id)
+        write_batch(counts.where(passed), f"{output_root}/emitted", batch_id)
+        write_batch(counts.where(~passed), f"{output_root}/open", batch_id)
         write_batch(s.createDataFrame([(batch_max,)], MAX_SCHEMA), f"{output_root}/batch_max", batch_id)
-        # Windows the watermark has just passed are final (any later row for
-        # them would be late), so they are emitted now, once.
-        maxima = [m for m in (prev_max, batch_max) if m is not None]
-        if maxima:
-            new_wm = F.lit(max(maxima)).cast("timestamp") - F.expr(f"INTERVAL {delay}")
-            inc = read_batches(s, f"{output_root}/hourly_increments", HOURLY_SCHEMA).where(F.col(BATCH_COL) <= batch_id)
-            closed = F.col("window_end") <= new_wm
-            if wm is not None:
-                closed = closed & (F.col("window_end") > F.lit(wm).cast("timestamp"))
-            done = inc.where(closed).groupBy("window_start", "window_end").agg(F.sum("trips").cast("bigint").alias("trips"))
-            write_batch(done, f"{output_root}/emitted", batch_id)
+        counts.unpersist()
         silver.unpersist()
 
     return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now, output_root)
 
 
-def current_watermark(spark: SparkSession, output_root: str, delay: str = "2 days"):
-    return (
-        read_batches(spark, f"{output_root}/batch_max", MAX_SCHEMA)
-        .agg((F.max("max_pickup") - F.expr(f"INTERVAL {delay}")).alias("wm"))
-        .first()["wm"]
-    )
-
-
-def hourly_windows(spark: SparkSession, output_root: str, final: bool = True, delay: str = "2 days") -> DataFrame:
-    """Hourly trip counts summed over batches.
-
-    With ``final=False`` only windows that the watermark has passed are
-    emitted; at the end of the input (``final=True``) every window is.
-    """
-    inc = read_batches(spark, f"{output_root}/hourly_increments", HOURLY_SCHEMA)
-    out = inc.groupBy("window_start", "window_end").agg(F.sum("trips").cast("bigint").alias("trips"))
-    if not final:
-        wm = current_watermark(spark, output_root, delay)
-        out = out.where(F.col("window_end") <= F.lit(wm).cast("timestamp"))
-    return out
-
-
 def emitted_windows(spark: SparkSession, output_root: str) -> DataFrame:
     """Windows emitted so far, each once, when the watermark passed its end."""
     return read_batches(spark, f"{output_root}/emitted", HOURLY_SCHEMA).drop(BATCH_COL)
 
 
+def hourly_windows(spark: SparkSession, output_root: str) -> DataFrame:
+    """All hourly trip counts at the end of the input: windows emitted so far and those still open."""
+    last = read_batches(spark, f"{output_root}/batch_max", MAX_SCHEMA).agg(F.max(BATCH_COL)).first()[0]
+    still_open = read_batches(spark, f"{output_root}/open", HOURLY_SCHEMA).where(F.col(BATCH_COL) == last)
+    return emitted_windows(spark, output_root).unionByName(still_open.drop(BATCH_COL))
+
+
 def late_rows_by_file(spark: SparkSession, output_root: str) -> DataFrame:
     late = read_batches(spark, f"{output_root}/late_by_file", LATE_SCHEMA)
     return late.groupBy("source_file").agg(
@@ -216,7 +204,7 @@ def daily_upsert_stream(
             return
         if store.exists(DAILY_STATE) and store.current_version(DAILY_STATE) >= version:
             return
-        bronze, _ = batch_bronze(s, files, expected, "stream-0001")
+        bronze, _ = batch_bronze(s, files, expected, "stream-0001", checksum=False)
         day = F.to_date(taxi.PICKUP).alias("pickup_date")
         part = bronze.where(Q.approved_filter(rules)).groupBy(day).agg(
             F.count(F.lit(1)).alias("total_trips"),
