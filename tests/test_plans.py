@@ -1,6 +1,6 @@
 """Physical plans: pushdown, pruning, single scans and no Python on trip rows."""
 
-from tollgate.plans import flow, gold, quality, stages, zones
+from tollgate.plans import flow, gold, landed, quality, stages, zones
 
 
 def _plan(df) -> str:
@@ -9,7 +9,8 @@ def _plan(df) -> str:
 
 def test_null_checks_reach_the_parquet_scan(spark, sf001):
     plan = _plan(flow.silver_rows(spark, sf001))
-    assert "PushedFilters: [IsNotNull(tpep_pickup_datetime)" in plan or "IsNotNull(VendorID)" in plan
+    pushed = [line.split("PushedFilters: [")[1] for line in plan.splitlines() if "PushedFilters: [" in line and "trip_records" in line]
+    assert len(pushed) == 2 and all("IsNotNull(" in p for p in pushed)
 
 
 def test_only_needed_columns_are_read(spark, sf001):
@@ -52,3 +53,7 @@ def test_rule_counts_ride_on_the_silver_write(spark, sf001):
     # the counts are merged once per task of the write.
     assert "Exchange hashpartitioning" not in below and "Exchange rangepartitioning" not in below
     assert below.count("FileScan parquet") == 3
+
+
+def test_repeats_are_dropped_without_sorting(spark, sf001):
+    assert "SortAggregate" not in _plan(landed.deduplicated_bronze(spark, sf001))

@@ -91,31 +91,24 @@ def _regression_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def total_amount_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordinary least squares of total amount on distance and duration minutes.
 
-    Pass one takes the means; pass two sums the cross-products of the centred
-    variables (six numbers), from which the normal equations give the slopes
-    and the residual sum of squares is ``syy - b . sxy``.  Both passes are
-    single aggregates.
+    One aggregate takes the means, variances and covariances, from which the
+    normal equations give the slopes and the share of variance explained.
     """
     rows = _regression_rows(spark, tables_dir)
-    m = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2"), F.avg("y").alias("my")).first()
-    n = int(m["n"])
+    s = rows.agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2"), F.avg("y").alias("my"),
+        *[F.covar_pop(a, b).alias(f"{a}{b}") for a, b in (("x1", "x1"), ("x1", "x2"), ("x2", "x2"), ("x1", "y"), ("x2", "y"), ("y", "y"))],
+    ).first()
+    n = int(s["n"])
     if n < 3:
         return spark.createDataFrame(
             [(None, None, None, None, n)], "intercept double, coef_distance double, coef_minutes double, r2 double, rows_used bigint"
         )
-    c1 = F.col("x1") - F.lit(m["m1"])
-    c2 = F.col("x2") - F.lit(m["m2"])
-    cy = F.col("y") - F.lit(m["my"])
-    s = rows.agg(
-        F.sum(c1 * c1).alias("s11"), F.sum(c1 * c2).alias("s12"), F.sum(c2 * c2).alias("s22"),
-        F.sum(c1 * cy).alias("s1y"), F.sum(c2 * cy).alias("s2y"), F.sum(cy * cy).alias("syy"),
-    ).first()
-    a = np.array([[s["s11"], s["s12"]], [s["s12"], s["s22"]]], dtype=float)
-    b = np.array([s["s1y"], s["s2y"]], dtype=float)
+    a = np.array([[s["x1x1"], s["x1x2"]], [s["x1x2"], s["x2x2"]]], dtype=float)
+    b = np.array([s["x1y"], s["x2y"]], dtype=float)
     beta, *_ = np.linalg.lstsq(a, b, rcond=None)
-    intercept = m["my"] - beta[0] * m["m1"] - beta[1] * m["m2"]
-    sse = s["syy"] - beta[0] * s["s1y"] - beta[1] * s["s2y"]
-    r2 = 1.0 - sse / s["syy"] if s["syy"] else None
+    intercept = s["my"] - beta[0] * s["m1"] - beta[1] * s["m2"]
+    r2 = float(beta @ b) / s["yy"] if s["yy"] else None
     return spark.createDataFrame(
         [(float(intercept), float(beta[0]), float(beta[1]), None if r2 is None else float(r2), n)],
         "intercept double, coef_distance double, coef_minutes double, r2 double, rows_used bigint",
@@ -219,7 +212,7 @@ def trip_anomaly_scores(spark: SparkSession, tables_dir: str, min_pair_trips: in
 
     Features are ``log1p`` of distance, duration minutes and amount.  Per zone
     pair (with at least ``min_pair_trips`` trips), and globally otherwise,
-    their mean and standard deviation come from one grouping-sets aggregate;
+    their mean and standard deviation come from one aggregate over the trips;
     the pair table has at most one row per zone pair and is
     broadcast after a size check, so the skewed trip side is not shuffled.
     The score is the root mean square of the three z-scores; trips above
@@ -240,16 +233,15 @@ def trip_anomaly_scores(spark: SparkSession, tables_dir: str, min_pair_trips: in
     stats = [F.count(F.lit(1)).alias("pair_n")]
     for n in feats:
         stats += [F.avg(n).alias(f"{n}_m"), F.stddev_pop(n).alias(f"{n}_s")]
-    # Pair baselines and the global baseline in one pass (grouping sets); the
-    # result has at most one row per zone pair plus one and is checkpointed.
-    both = checkpointed(
-        rows.groupingSets([["PULocationID", "DOLocationID"], []], "PULocationID", "DOLocationID")
-        .agg(*stats, F.grouping_id().alias("gid"))
-    )
-    pairs = both.where((F.col("gid") == 0) & (F.col("pair_n") >= min_pair_trips)).drop("gid")
-    glob = both.where(F.col("gid") != 0).select(
-        *[F.col(f"{n}_{k}").alias(f"g{n}_{k}") for n in feats for k in "ms"]
+    # The global baseline is combined from the pairs' (at most one row per zone pair), so trips are aggregated once.
+    both = checkpointed(rows.groupBy("PULocationID", "DOLocationID").agg(*stats))
+    means = both.agg(*[(F.sum(F.col("pair_n") * F.col(f"{n}_m")) / F.sum("pair_n")).alias(f"g{n}_m") for n in feats])
+    spread = {n: F.col(f"{n}_s") ** 2 + (F.col(f"{n}_m") - F.col(f"g{n}_m")) ** 2 for n in feats}
+    glob = both.crossJoin(F.broadcast(means)).agg(
+        *[F.first(f"g{n}_m").alias(f"g{n}_m") for n in feats],
+        *[F.sqrt(F.sum(F.col("pair_n") * spread[n]) / F.sum("pair_n")).alias(f"g{n}_s") for n in feats],
     )
+    pairs = both.where(F.col("pair_n") >= min_pair_trips)
     pairs = checked_broadcast(pairs)
     j = rows.join(pairs, ["PULocationID", "DOLocationID"], "left").crossJoin(F.broadcast(glob))
     z2 = []
@@ -270,3 +262,70 @@ def trip_anomaly_scores(spark: SparkSession, tables_dir: str, min_pair_trips: in
     )
     out = out.join(zones, out["PULocationID"] == zones["__loc"], "left").drop("__loc")
     return out.withColumn("is_anomaly", F.col("anomaly_score") > F.lit(threshold))
+
+
+def hourly_demand_forecast_accuracy(spark: SparkSession, tables_dir: str, held_out: str = "2023-05-25 00:00:00") -> DataFrame:
+    """The hourly forecast of the week from ``held_out`` on, against what happened and against the week before.
+
+    The forecast sees no trip of that week.  The table of hourly counts it is compared with has one row per
+    hour, so it is broadcast.
+    """
+    forecast = hourly_demand_forecast(spark, tables_dir, horizon_start=held_out).select(F.col("forecast_hour").alias("hour_start"), "forecast_trips")
+    start = F.lit(held_out).cast("timestamp")
+    week = F.expr("INTERVAL 7 DAYS")
+    counts = (
+        silver_rows(spark, tables_dir)
+        .where((F.col(taxi.PICKUP) >= start - week) & (F.col(taxi.PICKUP) < start + week))
+        .groupBy(F.date_trunc("hour", taxi.PICKUP).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    # An hour's count is its own actual value, and the naive forecast of the hour a week later.
+    uses = F.explode(F.array(F.struct(F.col("hour").alias("at"), F.lit(0).alias("age")), F.struct((F.col("hour") + week).alias("at"), F.lit(1).alias("age"))))
+    known = counts.select("trips", uses.alias("use")).groupBy(F.col("use.at").alias("hour_start")).agg(
+        F.sum(F.when(F.col("use.age") == 0, F.col("trips"))).alias("actual_trips"), F.sum(F.when(F.col("use.age") == 1, F.col("trips"))).alias("naive_trips")
+    )
+    rows = forecast.join(F.broadcast(known), "hour_start", "left").select(
+        "hour_start", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("actual_trips", "naive_trips")], "forecast_trips"
+    )
+    errors = checkpointed(rows.withColumn("abs_error", F.abs(F.col("forecast_trips") - F.col("actual_trips"))))
+    return errors.crossJoin(F.broadcast(errors.agg(F.avg("abs_error").alias("mean_abs_error"))))
+
+
+def trip_anomaly_top(spark: SparkSession, tables_dir: str, places: int = 20, min_pair_trips: int = 30) -> DataFrame:
+    """The approved trips of each month whose distance, duration and amount fit together worst for their zones.
+
+    Each trip's logs of the three are compared with the mean of its zone pair, or of all trips if the pair has fewer
+    than ``min_pair_trips``.  The score is the Mahalanobis distance, which also catches values that are
+    usual by themselves but not together.  One aggregate per zone pair gives all means and
+    covariances; ranks need no full sort, as each task keeps only its own first places of a month.
+    """
+    minutes = duration_micros(taxi.DROPOFF, taxi.PICKUP) / F.lit(60_000_000.0)
+    trips = approved_raw_rows(spark, tables_dir).withColumn("duration_minutes", minutes)
+    features = {"a": "trip_distance", "b": "duration_minutes", "c": "total_amount"}
+    for c in ("trip_distance", "total_amount"):
+        trips = trips.where((F.col(c) >= 0) & (F.col(c) < float("inf")))
+    trips = trips.select("*", *[F.log1p(c).alias(n) for n, c in features.items()])
+    zones = ["PULocationID", "DOLocationID"]
+    crossed = [(i, j) for i in features for j in features if i <= j]
+    pairs = checkpointed(
+        trips.groupBy(*zones).agg(
+            F.count(F.lit(1)).alias("n"), *[F.avg(i).alias(f"mean_{i}") for i in features], *[F.covar_pop(i, j).alias(i + j) for i, j in crossed]
+        )
+    )
+    total = pairs.agg(F.sum("n").alias("n"), *[(F.sum(F.col("n") * F.col(f"mean_{i}")) / F.sum("n")).alias(i) for i in features]).first()
+    common = F.col("n") >= min_pair_trips
+    off = {i: F.when(common, 0.0).otherwise(F.col(f"mean_{i}") - F.lit(total[i])) for i in features}
+    products = pairs.agg(*[(F.sum(F.col("n") * (F.col(i + j) + off[i] * off[j])) / F.sum("n")).alias(i + j) for i, j in crossed]).first()
+    matrix = np.array([[products[min(i, j) + max(i, j)] or 0.0 for j in features] for i in features])
+    inverse = np.linalg.pinv(matrix, hermitian=True)
+    baseline = checked_broadcast(pairs.where(common).select(*[F.col(z).alias(f"of_{z}") for z in zones], *[f"mean_{i}" for i in features]))
+    same = [F.col(z).eqNullSafe(F.col(f"of_{z}")) for z in zones]
+    d = [F.col(i) - F.coalesce(f"mean_{i}", F.lit(total[i])) for i in features]
+    squared = sum((F.lit(float(inverse[i, j])) * d[i] * d[j] for i in range(3) for j in range(3)), F.lit(0.0))
+    scored = trips.join(baseline, same[0] & same[1], "left").select(
+        month_label(taxi.PICKUP).alias("reference_month"), F.sqrt(F.greatest(squared, F.lit(0.0))).alias("score"),
+        F.col("source_file").alias("landed_file"), taxi.PICKUP, *zones, *features.values(),
+    )
+    rank = F.rank().over(Window.partitionBy("reference_month").orderBy(F.desc("score")))
+    top = scored.withColumn("anomaly_rank", rank).where(F.col("anomaly_rank") <= places)
+    return top.select("reference_month", "anomaly_rank", *[c for c in scored.columns if c != "reference_month"])

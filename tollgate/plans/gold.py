@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.time import duration_seconds, month_label
@@ -111,3 +111,36 @@ def avg_passengers_by_hour(
 def silver_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Ten Silver rows for a person to look at, in a repeatable order."""
     return S.preview_rows(silver_rows(spark, tables_dir), n, order_by=[taxi.PICKUP, "source_file", "total_amount"])
+
+
+def hourly_trips_in_progress(
+    spark: SparkSession, tables_dir: str, start: str = taxi.PERIOD_START, end: str = taxi.PERIOD_END
+) -> DataFrame:
+    """How many trips were under way in every hour of the period: the peak and the average.
+
+    Each pickup adds one trip and each drop-off takes one away.  Changes are summed per instant, then run up
+    within each hour (at most 3,600 instants, as meters record whole seconds); an hour's
+    starting level is the sum of all hours before it, which takes one row per hour.  So long trips are not
+    copied into every hour they touch.
+    """
+    hour = 3_600_000_000
+    trips = silver_rows(spark, tables_dir)
+    first, last = (F.unix_micros(F.lit(t).cast("timestamp")) for t in (start, end))
+
+    def change(column: str, by: int):
+        return F.struct(F.greatest(F.unix_micros(column), first).alias("at"), F.lit(by).cast("long").alias("change"))
+
+    events = trips.select(F.explode(F.array(change(taxi.PICKUP, 1), change(taxi.DROPOFF, -1))).alias("e")).select("e.at", "e.change")
+    hours = spark.range(1).select(F.explode(F.sequence(first, last - hour, F.lit(hour))).alias("at"), F.lit(0).cast("long").alias("change"))
+    instants = events.where(F.col("at") < last).unionByName(hours).groupBy("at").agg(F.sum("change").alias("change"))
+    placed = instants.withColumn("hour", F.col("at") - F.pmod(F.col("at") - first, F.lit(hour)))
+    level = placed.withColumn("level", F.sum("change").over(Window.partitionBy("hour").orderBy("at")))
+    per_hour = level.groupBy("hour").agg(
+        F.sum("change").alias("change"), F.max("level").alias("peak"), F.sum(F.col("change") * (F.col("hour") + hour - F.col("at"))).alias("time")
+    )
+    before = F.coalesce(F.sum("change").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return per_hour.withColumn("before", before).select(
+        F.timestamp_micros("hour").alias("hour_start"),
+        (F.col("before") + F.col("peak")).alias("peak_trips"),
+        ((F.col("before") * hour + F.col("time")) / F.lit(hour)).alias("avg_trips"),
+    )

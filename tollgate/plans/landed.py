@@ -33,9 +33,11 @@ def repeated_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze with one row per distinct raw row of each listed file."""
-    raw = listed(landed_rows(spark, tables_dir, taxi.RAW_TRIP_CONTRACT), manifest(spark, tables_dir))
-    distinct = raw.dropDuplicates(["source_file", *taxi.RAW_TRIP_CONTRACT.names])
-    five = distinct.select(*taxi.TRIP_CONTRACT.names, "source_file", "source_url")
+    files = manifest(spark, tables_dir)
+    names = checked_broadcast(files.select(F.col("file_name").alias("landed_file")))
+    raw = landed_rows(spark, tables_dir, taxi.RAW_TRIP_CONTRACT).join(names, "landed_file", "left_semi")
+    # The URL joins after the repeats are gone: every column is a key then, so Spark need not sort.
+    five = listed(raw.distinct(), files).select(*taxi.TRIP_CONTRACT.names, "source_file", "source_url")
     return derive_partitions(stamp_lineage(five, taxi.INGEST_RUN), taxi.PICKUP)
 
 

@@ -16,6 +16,8 @@ from tollgate.functions.time import duration_micros, month_label
 from tollgate.operators.graph import flow_rank
 from tollgate.plans import taxi
 from tollgate.plans.flow import approved_raw_rows
+from tollgate.session import new_work_dir
+from tollgate.sinks.store import TableStore
 from tollgate.sources.tables import checked_broadcast, read_table
 
 
@@ -117,3 +119,30 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ranks = flow_rank(edges, damping=0.85)
     return ranks.select(F.col("node").alias("location_id"), F.col("rank").alias("flow_rank"))
+
+
+TRIP_MART_TABLE = "trip_mart"
+
+
+def described_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved trips with all trip columns, both zones described, and their length in whole seconds."""
+    trips = approved_raw_rows(spark, tables_dir)
+    for end, zone_id in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
+        zone = zone_lookup(spark, tables_dir).dropDuplicates(["location_id"]).select(
+            F.col("location_id").alias(f"{end}_id"), F.col("borough").alias(f"{end}_borough"),
+            F.col("zone_name").alias(f"{end}_zone"), F.col("service_zone").alias(f"{end}_service_zone"),
+        )
+        trips = trips.join(checked_broadcast(zone), F.col(zone_id) == F.col(f"{end}_id"), "left").drop(f"{end}_id")
+    return trips.select(
+        "source_file", *taxi.RAW_TRIP_CONTRACT.names,
+        *[f"{end}_{what}" for end in ("pickup", "dropoff") for what in ("borough", "zone", "service_zone")],
+        F.floor(duration_micros(taxi.DROPOFF, taxi.PICKUP) / 1_000_000).cast("bigint").alias("duration_seconds"),
+        F.year(taxi.PICKUP).alias("pickup_year"), F.month(taxi.PICKUP).alias("pickup_month"),
+    )
+
+
+def trip_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the described trips as one wide table by pickup year and month, and read it back."""
+    store = TableStore(spark, new_work_dir(spark, "mart"))
+    store.publish({TRIP_MART_TABLE: (described_trips(spark, tables_dir), taxi.PARTITION_COLUMNS)}, taxi.QUALITY_RUN.run_id)
+    return store.read(TRIP_MART_TABLE)
