@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import docs_frame, with_clashing_columns
+from tollgate.llm import near_dedup
 from tollgate.llm.components import components
 from tollgate.llm.near_dedup import document_near_duplicates, linked_groups, near_duplicates, without_near_duplicates
 
@@ -65,6 +66,24 @@ def test_large_group_of_edited_copies(spark, block):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
 
 
+@pytest.mark.parametrize("wide", [1024, 40])
+def test_similar_pairs_among_texts_of_one_pool(spark, monkeypatch, wide):
+    """Made-up texts that share about 0.43 of their words with every other, and some edited copies."""
+    monkeypatch.setattr(near_dedup, "WIDE", wide)
+    draw = np.random.default_rng(11)
+    held = draw.random((3000, 400)) < 0.6
+    copies = held[:300] ^ (draw.random((300, 400)) < 0.04)
+    held = np.concatenate([held, copies])
+    n = held.sum(axis=1)
+    both = held.astype(np.float32) @ held.T.astype(np.float32)
+    similar = 100 * both >= 80 * (n[:, None] + n - both)
+    expected = similar.argmax(axis=1)
+    assert (expected[expected] == expected).all() and (expected != np.arange(len(n))).sum() > 250
+    docs = [(i, " ".join(f"w{k}" for k in np.flatnonzero(row))) for i, row in enumerate(held)]
+    rows = near_duplicates(docs_frame(spark, docs), 1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(expected.tolist()))
+
+
 def test_every_link_is_tested():
     draw = np.random.default_rng(2)
     for _ in range(50):

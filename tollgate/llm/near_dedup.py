@@ -24,6 +24,8 @@ BAND = 4
 BANDS = 2 * PERMUTATIONS // BAND
 #: A pair is followed up if this many of its 120 values agree in four bits; at the threshold, 97 do and fewer than 76 once in 3 million times.
 AGREEING = 76
+#: Sets of a band's bucket that are compared with each other; larger buckets are divided by a second band.
+WIDE = 1024
 #: Documents compared in one task. Larger clusters are split, and their parts compared with each other.
 BLOCK = 4096
 #: Sets of a split cluster that are compared in all its parts, so that the parts' groups join.
@@ -126,12 +128,45 @@ def _agreeing(a: str, b: str) -> Column:
     return F.lit(2 * PERMUTATIONS) - differing
 
 
-def likely_links(sets: DataFrame) -> DataFrame:
-    """Links that bring all similar sets together, not all pairs of them.
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket, links between sets with agreeing sketches that join its components.
 
-    In each band's bucket, every set is linked to the two with the smallest and largest number, so links grow with the sets
-    and not with the square of a bucket.  Similar sets meet in about 12 buckets, each with other such
-    sets to link to.  Links between sets whose sketches clearly differ are dropped.
+    Sets of the largest component are together already, so only the others are compared, each with all members.
+    """
+    for batch in batches:
+        found: list[tuple[int, int]] = []
+        for members in batch["members"]:
+            fields = members.values
+            which = fields.field("set").to_numpy()
+            _, label = np.unique(fields.field("component").to_numpy(), return_inverse=True)
+            sketch = fields.field("sketch").flatten().to_numpy().view(np.uint64).reshape(len(which), -1)
+            for i in np.flatnonzero(label != np.bincount(label).argmax()):
+                x = sketch ^ sketch[i]
+                x |= x >> np.uint64(1)
+                x |= x >> np.uint64(2)
+                differing = np.bitwise_count(x & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
+                for j in np.flatnonzero((differing <= 2 * PERMUTATIONS - AGREEING) & (label != label[i])):
+                    if label[j] != label[i]:
+                        found.append((which[i], which[j]))
+                        label[label == label[j]] = label[i]
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
+def _open_buckets(members: DataFrame, tested: int) -> DataFrame:
+    """Members (``set``, ``component``, ``bucket``) of buckets with more than one component and more than ``tested`` sets, with their number ``n``."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(sizes.where((F.col("low") < F.col("high")) & (F.col("n") > tested)).select("bucket", "n"), "bucket")
+
+
+def likely_clusters(sets: DataFrame) -> DataFrame:
+    """Components (``node``, ``component``) of sets that share a band and have agreeing sketches.
+
+    First, in each band's bucket, every set is linked to the two with the smallest and largest number, which joins
+    most similar sets with few links.  Buckets whose members are then still apart, such as those
+    of many texts from one template, are searched for every link that would join them.  Buckets of
+    more than ``WIDE`` sets are divided by each further band before that: at the threshold, two sets share fewer
+    than two bands 3 times in a million.
     """
     members = sets.where("bands is not null").select("set", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
@@ -139,7 +174,22 @@ def likely_links(sets: DataFrame) -> DataFrame:
     links = pairs.select(F.least("set", "end").alias("a"), F.greatest("set", "end").alias("b")).distinct()
     sketch = sets.select("set", "sketch")
     seen = links.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-    return seen.where(_agreeing("sketch_a", "sketch_b") >= AGREEING).select("a", "b")
+    first = components(seen.where(_agreeing("sketch_a", "sketch_b") >= AGREEING).select("a", "b"))
+
+    placed = sets.where("bands is not null").join(first.withColumnRenamed("node", "set"), "set", "left")
+    placed = placed.select("set", F.coalesce("component", "set").alias("component"), F.posexplode("bands").alias("place", "bucket"))
+    # Among up to three sets, the links to the ends are all there are.
+    apart = checkpointed(_open_buckets(placed, tested=3))
+    if apart.isEmpty():
+        return first
+    small = apart.where(F.col("n") <= WIDE).select("bucket", "set", "component")
+    wide = apart.where(F.col("n") > WIDE).join(sets.select("set", "bands"), "set")
+    further = F.explode(F.slice("bands", F.col("place") + 2, BANDS))
+    divided = wide.select("set", "component", "bucket", further.alias("further")).select("set", "component", F.xxhash64("bucket", "further").alias("bucket"))
+    searched = small.unionByName(_open_buckets(divided, tested=1).select("bucket", "set", "component")).join(sketch, "set")
+    buckets = searched.groupBy("bucket").agg(F.collect_list(F.struct("set", "component", "sketch")).alias("members")).select("members")
+    more = map_texts(buckets, _joining_links, "a long, b long")
+    return components(first.toDF("a", "b").unionByName(more))
 
 
 def linked_groups(sets: list[np.ndarray], similarity: int) -> np.ndarray:
@@ -242,7 +292,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = S
     signed = checkpointed(map_texts(rows, _signatures(shingle_words), schema))
     sets = signed.groupBy("set").agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("key"))
     bands = signed.join(sets.select("set", "key"), "set").where("row_key = key").select("set", "bands", "sketch").dropDuplicates(["set"])
-    found = components(likely_links(checkpointed(bands)))
+    found = likely_clusters(checkpointed(bands))
     members = found.select(F.col("node").alias("set"), F.col("component").alias("cluster"))
     members = members.unionByName(found.select(F.col("component").alias("set"), F.col("component").alias("cluster")).distinct())
     clusters = members.join(sets.select("set", "key"), "set")
