@@ -30,6 +30,12 @@ def test_broken_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("before", ['<svg class="icon"/>', "<button>", "<object data=x>", "<div><button></div>", "<svg><svg></svg><p>no</p></svg>", "<button><div>no</div></button>", "<select><option>no</select>"])
+def test_silent_elements_end(before):
+    """Made-up pages with an icon or a control before the article, some without an end tag."""
+    assert main_text(f"<body>{before}<article><p>The text, whole.</p><button>no</button></article></body>") == "The text, whole."
+
+
 def test_whole_articles_of_the_pages_table(spark, data_root):
     from html import unescape
 

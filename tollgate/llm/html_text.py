@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,8 +20,11 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose content is never text.
-SILENT = "script|style|template|noscript|textarea|title|svg|select|iframe|object|button"
+#: Elements whose content is never text and holds no tags; without an end tag they run to the page's end.
+RAW = "script|style|textarea|title"
+#: Other elements whose content is never part of the text, and those of them that can hold one of their own kind.
+SILENT = frozenset("template noscript svg select iframe object button".split())
+NESTING = frozenset("template svg object".split())
 #: Tags that hold no article text, and those that hold it.
 ASIDE = frozenset("aside dialog footer form head header menu nav".split())
 MAIN = frozenset("article main".split())
@@ -36,7 +39,7 @@ ASIDE_WORDS = re.compile(
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
 )
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -47,6 +50,32 @@ SHARE_OF_BEST = 0.05
 Path = tuple[str, ...]
 
 
+def silent_ends(tokens: list[re.Match[str]]) -> dict[int, int]:
+    """For the number of each silent element's start tag, where in the page the element ends.
+
+    Elements without an end tag before their parent's are left out, so their content counts as text and none is lost.
+    """
+    ends: dict[int, int] = {}
+    opened: list[tuple[str, int]] = []
+    held: Counter[str] = Counter()
+    for i, m in enumerate(tokens):
+        tag = (m[3] or "").lower()
+        silent = tag in SILENT
+        if not silent and tag not in BLOCKS or tag == "svg" and m[4].rstrip().endswith("/"):
+            continue
+        if held[tag] and (m[2] or silent and tag not in NESTING):
+            name = ""
+            while name != tag:
+                name, start = opened.pop()
+                held[name] -= 1
+            if m[2] and silent:
+                ends[start] = m.end()
+        if not m[2]:
+            opened.append((tag, i))
+            held[tag] += 1
+    return ends
+
+
 def text_blocks(page: str) -> list[tuple[Path, str]]:
     """A page's blocks of text in order, each with its path of block tags from the root.
 
@@ -65,10 +94,14 @@ def text_blocks(page: str) -> list[tuple[Path, str]]:
             parts.clear()
 
     at = 0
-    for m in TOKEN.finditer(page):
+    tokens = list(TOKEN.finditer(page))
+    ends = silent_ends(tokens) if any((m[3] or "").lower() in SILENT for m in tokens) else {}
+    for i, m in enumerate(tokens):
+        if m.start() < at:
+            continue
         if m.start() > at:
             parts.append(page[at : m.start()])
-        at = m.end()
+        at = ends.get(i, m.end())
         tag = (m[3] or "").lower()
         if tag == "br":
             parts.append(" ")
