@@ -36,6 +36,22 @@ def test_silent_elements_end(before):
     assert main_text(f"<body>{before}<article><p>The text, whole.</p><button>no</button></article></body>") == "The text, whole."
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<body class="single no-sidebar">', ""), ('<body><div class="content with-sidebar">', "</div>"), ("<body><form action=x>", "</form>"),
+    ('<body><div class="sidebar-layout"><form><div>', "</div></form></div>"), ('<body><div class="widget"><main>', "</main></div>"),
+])
+def test_marked_block_around_the_page(start, end):
+    """Made-up pages whose outer blocks carry marks that usually stand for menus and the like."""
+    article = ["A headline", "The first paragraph, which is long enough. It has two sentences.", "The second one, also long enough to be read."]
+    body = f"<nav><a>Home</a></nav><h1>{article[0]}</h1><p>{article[1]}</p><p>{article[2]}</p><div class='related'><p>Other text, not of this article. Really.</p></div>"
+    assert main_text(f"<html class='has-menu'>{start}{body}{end}<footer>Contact us, please.</footer></body></html>").split("\n") == article
+
+
+def test_long_comments_stay_out():
+    comments = "<p>I think this is a wonderful article, thank you. Truly, it is.</p>" * 50
+    assert main_text(f"<body><div><p>A short article, all of it.</p></div><div id='comments'>{comments}</div></body>") == "A short article, all of it."
+
+
 def test_whole_articles_of_the_pages_table(spark, data_root):
     from html import unescape
 

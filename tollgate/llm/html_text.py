@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ NESTING = frozenset("template svg object".split())
 #: Tags that hold no article text, and those that hold it.
 ASIDE = frozenset("aside dialog footer form head header menu nav".split())
 MAIN = frozenset("article main".split())
+PAGE = frozenset("html body".split())
 #: Words in a block's class, id or role that mark it as not part of the article.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
@@ -35,6 +36,8 @@ ASIDE_WORDS = re.compile(
     r"masthead|copyright|login|search|contentinfo|complementary)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Marks that tell how a block is laid out, such as ``with-sidebar``, not what it is.
+LAYOUT_WORDS = re.compile(r"(?<![\w-])(?:has|have|no|with|without)[_-][\w-]+", re.IGNORECASE)
 #: A tag that closes an open one of the same group when it starts, as browsers do.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -123,12 +126,46 @@ def text_blocks(page: str) -> list[tuple[Path, str]]:
     return out
 
 
-def _step_weight(step: str) -> float:
-    """0 for steps that mark a menu, advert and the like, more than 1 for those that mark the article."""
+@lru_cache(maxsize=10_000)
+def _is_aside(step: str) -> bool:
+    """Whether a step marks a menu, advert and the like. Marks on the page itself say nothing about its text."""
     tag, _, marks = step.partition(".")
-    if tag in MAIN:
-        return 4.0
-    return 0.0 if tag in ASIDE or marks and ASIDE_WORDS.search(marks) else 1.0
+    if tag in MAIN or tag in PAGE:
+        return False
+    return tag in ASIDE or bool(marks and ASIDE_WORDS.search(LAYOUT_WORDS.sub(" ", marks)))
+
+
+def article_paths(ratios: dict[Path, float], letters: dict[Path, int]) -> set[Path]:
+    """The paths that lie in no block marked as a menu, advert and the like.
+
+    Some marked blocks hold the article: one around ``main``, a form with most of the page's text, and blocks
+    beside which no unmarked path has a ratio near their own best.  They are passed over, and judged by what is inside.
+    """
+    numbers: dict[Path, int] = {}
+    marked: dict[Path, list[int]] = {}
+    inside: dict[int, int] = defaultdict(int)
+    best: dict[int, float] = defaultdict(float)
+    around = set()
+    for path, ratio in ratios.items():
+        blocks = [path[: i + 1] for i, step in enumerate(path) if _is_aside(step)]
+        marked[path] = [numbers.setdefault(block, len(numbers)) for block in blocks]
+        last_main = max((i for i, step in enumerate(path) if step.partition(".")[0] == "main"), default=0) if blocks else 0
+        for block, number in zip(blocks, marked[path]):
+            inside[number] += letters[path]
+            best[number] = max(best[number], ratio)
+            if len(block) <= last_main:
+                around.add(number)
+    tags = [block[-1].partition(".")[0] for block in numbers]
+    half = sum(letters.values()) / 2
+    asides = {n for n, tag in enumerate(tags) if n not in around and not (tag == "form" and inside[n] > half)}
+    while True:
+        outermost = {path: next((n for n in blocks if n in asides), None) for path, blocks in marked.items()}
+        free = {path for path, n in outermost.items() if n is None}
+        near = max((ratios[path] for path in free), default=0.0)
+        passed = {n for n in outermost.values() if n is not None and tags[n] not in ASIDE and near < SHARE_OF_BEST * best[n]}
+        if not passed:
+            return free
+        asides -= passed
 
 
 def content_paths(blocks: list[tuple[Path, str]]) -> set[Path]:
@@ -149,13 +186,14 @@ def content_paths(blocks: list[tuple[Path, str]]) -> set[Path]:
             total[2] += 1
     fused = {}
     for path, (letters, marks, n) in by_path.items():
-        weight = math.prod(map(_step_weight, path))
         near_letters, near_marks, near = by_parent[path[:-1]]
         length = (letters / n + near_letters / near) / 2
         points = (marks / n + near_marks / near) / 2
-        fused[path] = weight * length * (1 + points)
+        fused[path] = length * (1 + points)
+    free = article_paths(fused, {path: total[0] for path, total in by_path.items()})
+    fused = {path: fused[path] * 4.0 ** sum(step.partition(".")[0] in MAIN for step in path) for path in free}
     best = max(fused.values(), default=0.0)
-    return {p for p, ratio in fused.items() if ratio > 0 and ratio >= SHARE_OF_BEST * best}
+    return {p for p, ratio in fused.items() if ratio >= SHARE_OF_BEST * best}
 
 
 def main_text(page: str) -> str:
