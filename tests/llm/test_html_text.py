@@ -52,6 +52,17 @@ def test_long_comments_stay_out():
     assert main_text(f"<body><div><p>A short article, all of it.</p></div><div id='comments'>{comments}</div></body>") == "A short article, all of it."
 
 
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div class=story>", "</div>"), ("<div>", "</div>"), ("", "")])
+@pytest.mark.parametrize("section", ["", "section"])
+def test_short_blocks_beside_long_paragraphs(start, end, section):
+    """Made-up article with a list, a table and a quote beside paragraphs of 400 characters."""
+    long = " ".join(["Words of a long paragraph that goes on and on, as they do in some essays here."] * 5)
+    opened, closed = (f"<{section}>", f"</{section}>") if section and start else ("", "")
+    parts = [f"{opened}<p>{long}</p><p>{long}</p>{closed}", "<ul><li>Milk<li>Eggs and flour</ul>", "<table><tr><td>1<td>Two</table>", "<blockquote>So it goes</blockquote>"]
+    page = f"<html><body><nav><a>Home</a></nav>{start}{''.join(parts)}<div class=share>Share this</div>{end}<footer>Contact</footer></body></html>"
+    assert main_text(page).split("\n") == [long, long, "Milk", "Eggs and flour", "1", "Two", "So it goes"]
+
+
 def test_whole_articles_of_the_pages_table(spark, data_root):
     from html import unescape
 

@@ -47,7 +47,7 @@ TOKEN = re.compile(
 )
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、؟]")
-#: A path stays if its fused ratio is at least this share of the page's best.
+#: A path is content by itself if its fused ratio is at least this share of the page's best.
 SHARE_OF_BEST = 0.05
 
 Path = tuple[str, ...]
@@ -168,13 +168,35 @@ def article_paths(ratios: dict[Path, float], letters: dict[Path, int]) -> set[Pa
         asides -= passed
 
 
+def _common(a: Path, b: Path) -> int:
+    """How many steps two paths have in common."""
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def content_blocks(best: Path, chosen: set[Path]) -> set[Path]:
+    """The blocks that hold the article, from its best path and others of a high ratio.
+
+    The innermost ``article`` or ``main`` around the best path is one; without it, the block within the page around
+    the best path and the others near it, of which a ``section`` is only a part.  Chosen paths elsewhere bring their own parent.
+    """
+    parent = best[:-1]
+    main = max((i + 1 for i, step in enumerate(best) if step.partition(".")[0] in MAIN), default=0)
+    page = sum(step.partition(".")[0] in PAGE for step in parent)
+    common = {path: _common(path[:-1], parent) for path in chosen}
+    size = main or min((n for n in common.values() if n > page), default=len(parent))
+    while not main and size > page + 1 and best[size - 1].partition(".")[0] == "section":
+        size -= 1
+    return {best[:size]} | {path[:-1] for path, n in common.items() if n < len(path) - 1}
+
+
 def content_paths(blocks: list[tuple[Path, str]]) -> set[Path]:
     """The tag paths that hold a page's main text.
 
     Letters and punctuation marks per block are summed over each path and smoothed
     with those of everything below its parent, so a headline is judged with the paragraphs
     beside it.  The two ratios are fused by multiplying, weighted by what the path's
-    tags say, and compared with the page's best path.
+    tags say, and compared with the page's best path.  The blocks that hold the best paths are then kept
+    whole but for what is marked as aside, so short lists, cells and quotes stay with long paragraphs.
     """
     by_path: dict[Path, list[int]] = defaultdict(lambda: [0, 0, 0])
     by_parent: dict[Path, list[int]] = defaultdict(lambda: [0, 0, 0])
@@ -192,8 +214,14 @@ def content_paths(blocks: list[tuple[Path, str]]) -> set[Path]:
         fused[path] = length * (1 + points)
     free = article_paths(fused, {path: total[0] for path, total in by_path.items()})
     fused = {path: fused[path] * 4.0 ** sum(step.partition(".")[0] in MAIN for step in path) for path in free}
-    best = max(fused.values(), default=0.0)
-    return {p for p, ratio in fused.items() if ratio >= SHARE_OF_BEST * best}
+    if not fused:
+        return set()
+    best = max(fused, key=fused.__getitem__)
+    chosen = {path for path, ratio in fused.items() if ratio >= SHARE_OF_BEST * fused[best]}
+    blocks_by_size: dict[int, set[Path]] = defaultdict(set)
+    for block in content_blocks(best, chosen):
+        blocks_by_size[len(block)].add(block)
+    return chosen | {path for path in fused if any(path[:size] in found for size, found in blocks_by_size.items())}
 
 
 def main_text(page: str) -> str:
