@@ -169,7 +169,7 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _source(spark: SparkSession, path: str | None):
+def tokenizer_source(spark: SparkSession, path: str | None):
     """The tokenizer file, read once and sent to each executor once; its size doesn't depend on the data."""
     with open(path or vocabulary_path(), encoding="utf-8") as f:
         return spark.sparkContext.broadcast(f.read())
@@ -181,7 +181,7 @@ def encode(docs: DataFrame, path: str | None = None, text_col: str = "text", kee
     Special tokens written out in a text become their ids; none are added.  Null texts
     have no tokens.
     """
-    source = _source(docs.sparkSession, path)
+    source = tokenizer_source(docs.sparkSession, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(source.value)
@@ -195,7 +195,7 @@ def encode(docs: DataFrame, path: str | None = None, text_col: str = "text", kee
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """``encoded`` with the text of its ``token_ids`` added as ``decoded_text``."""
-    source = _source(encoded.sparkSession, path)
+    source = tokenizer_source(encoded.sparkSession, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(source.value)
