@@ -34,6 +34,12 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def plain_text(text: str) -> str:
+    """A text in the form that is cut into words: NFC and lower case."""
+    # Sigma has one lower case here, also at the end of a word.
+    return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+
+
 class WordTokenizer(dict):
     """A BPE vocabulary with word-end tokens, read from a tokenizer file's JSON text.
 
@@ -148,9 +154,7 @@ class WordTokenizer(dict):
             if part in self.special:
                 yield self.special[part].to_bytes(4, "little")
             else:
-                # Sigma has one lower case here, also at the end of a word.
-                plain = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
-                yield from map(self.__getitem__, self.words.findall(plain))
+                yield from map(self.__getitem__, self.words.findall(plain_text(part)))
 
     def encode(self, text: str) -> bytes:
         return b"".join(self.pieces(text))

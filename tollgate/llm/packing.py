@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -11,31 +14,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tollgate.llm.bpe import WordTokenizer, tokenizer_source
+from tollgate.llm.bpe import WordTokenizer, plain_text, tokenizer_source
 from tollgate.llm.tables import free_name, map_texts, text_or_empty
 from tollgate.session import checkpointed
 from tollgate.sources.tables import read_table
 
 #: Added after each document's tokens.
 END_OF_DOCUMENT = 1
+#: Runs between white space whose ids a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
+#: Python cuts texts at these characters, but the tokenizer does not.
+NOT_CUT = re.compile("[\x1c-\x1f]")
 #: Room for a piece's number among all pieces of its length, where both make one key.
 RANK_BITS = 48
 
 
-class _LibraryTokenizer(WordTokenizer):
-    """A tokenizer that leaves words it meets for the first time to the tokenizers library."""
+class _FastTokenizer(WordTokenizer):
+    """A tokenizer that remembers whole runs between white space, and leaves new words to the tokenizers library."""
 
     def __init__(self, source: str):
         super().__init__(source)
         self.library = Tokenizer.from_str(source).model
+        self.runs: dict[str, bytes] = {}
 
     def word_ids(self, letters: str) -> list[int]:
         return [token.id for token in self.library.tokenize(letters)]
 
+    def __missing__(self, word: str) -> bytes:
+        """As in the base class, but not remembered: its run is."""
+        letters = word if word.isascii() and word.isalpha() else "".join(map(self.letters.__getitem__, word.encode()))
+        whole = self.ids.get(letters + self.end)
+        return array("I", [whole] if whole is not None else self.word_ids(letters)).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        if NOT_CUT.search(text) or any(special in text for special in self.special):
+            return super().encode(text)
+        known, out = self.runs, []
+        for run in plain_text(text).split():
+            ids = known.get(run)
+            if ids is None:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                ids = known[run] = b"".join(map(self.__getitem__, self.words.findall(run)))
+            out.append(ids)
+        return b"".join(out)
+
 
 @cache
-def _tokenizer(source: str) -> _LibraryTokenizer:
-    return _LibraryTokenizer(source)
+def _tokenizer(source: str) -> _FastTokenizer:
+    tokenizer = _FastTokenizer(source)
+    # The vocabulary stays for good, so Python need not look through it for garbage time and again.
+    gc.freeze()
+    return tokenizer
 
 
 def token_pieces(docs: DataFrame, capacity: int, path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,7 +235,8 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length", order_by:
     pieces = pieces.drop("sequence_id", "offset")
     task = free_name(pieces, "task")
     # Written once, so that counting and numbering see the same tasks even if an executor is lost in between.
-    ranged = checkpointed(pieces.repartitionByRange(length_col, *order_by).sortWithinPartitions(length_col, *order_by))
+    # Before that, so that finding the ranges does not make the pieces twice.
+    ranged = checkpointed(checkpointed(pieces).repartitionByRange(length_col, *order_by).sortWithinPartitions(length_col, *order_by))
     ranged = ranged.withColumn(task, F.spark_partition_id())
     found = ranged.groupBy(task, length_col).count().toPandas().sort_values([length_col, task])
     if len(found) and not (found[length_col].min() >= 1 and found[length_col].max() <= capacity):
