@@ -89,37 +89,33 @@ def near_words(words: DataFrame, min_length: int) -> DataFrame:
 def _level(words: DataFrame, edited: DataFrame | None, depth: int, step: int) -> DataFrame:
     """States after the trie's edges that lead ``step`` letters on from ``depth``: those edited here, and those edited before."""
     deeper = words.where(F.length("word") > depth)
-    edges = deeper.select(
-        F.left("word", F.lit(depth)).alias("parent"),
-        F.substring("word", depth + 1, step).alias("letters"),
-        F.left("word", F.lit(depth + step)).alias("child"),
-    ).distinct()
+    edges = deeper.select(F.left("word", F.lit(depth + step)).alias("child")).distinct()
     half = step // 2
 
-    def part(side: str, column: str, begin: int, size: int):
-        return F.concat(F.lit(side), F.substring(column, begin, size))
+    def key(column: str, part: int, begin: int, size: int):
+        """Stands for the node at this depth and half an edge's letters. It is short to send; what it brings together is compared again."""
+        return F.xxhash64(F.left(column, F.lit(depth)), F.lit(part), F.substring(column, begin, size))
 
     # An edit spares the first or the second half of an edge's letters. Before it, word and edge run level; after it they may be one letter apart.
-    sides = F.explode(F.array(part("1", "letters", 1, half), part("2", "letters", half + 1, step)))
-    tries = [
-        F.struct(F.lit(shift).alias("shift"), spared.alias("half"))
-        for shift in (-1, 0, 1)
-        for spared in (part("1", "word", depth + 1, half), part("2", "word", depth + half + 1 + shift, step - half))
-    ]
-    starts = deeper.select("word", F.left("word", F.lit(depth)).alias("parent"), F.explode(F.array(*tries)).alias("t")).select("word", "parent", "t.*")
-    size = F.length("letters") + F.col("shift")
+    second = depth + half + 1
+    of_edge = F.array(key("child", 1, depth + 1, half), key("child", 2, second, step - half))
+    of_word = F.array(key("word", 1, depth + 1, half), *[key("word", 2, second + shift, step - half) for shift in (-1, 0, 1)])
+    met = deeper.select("word", F.explode(of_word).alias("key")).join(edges.select("child", F.explode(of_edge).alias("key")), "key")
+    letters = F.substring("child", F.lit(depth + 1), F.length("child"))
+    size = F.length("child") - depth + F.col("shift")
     here = F.substring("word", F.lit(depth + 1), size)
     moves = (
-        starts.join(edges.withColumn("half", sides), ["parent", "half"])
-        .where((F.length(here) == size) & (F.levenshtein("letters", here, 1) == 1))
+        met.where(F.left("word", F.lit(depth)) == F.left("child", F.lit(depth)))
+        .select("word", "child", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("shift"))
+        .where((F.length(here) == size) & (F.levenshtein(letters, here, 1) == 1))
         .select("word", (depth + size).alias("position"), F.col("child").alias("node"))
     )
     if edited is None:
         return moves
-    onward = edited.select("word", "position", F.col("node").alias("parent"), F.substring("word", F.col("position") + 1, F.lit(step)).alias("letters"))
-    return moves.unionByName(
-        onward.join(edges, ["parent", "letters"]).select("word", (F.col("position") + F.length("letters")).alias("position"), F.col("child").alias("node"))
-    )
+    # An edge's child is its parent and its letters, so a state has its only match in the child that its next letters make.
+    following = F.substring("word", F.col("position") + 1, F.lit(step))
+    onward = edited.select("word", (F.col("position") + F.length(following)).alias("position"), F.concat("node", following).alias("child"))
+    return moves.unionByName(onward.join(edges, "child").select("word", "position", F.col("child").alias("node")))
 
 
 def spelling_forms(counts: DataFrame, min_length: int = 6, min_count: int = 5, ratio: int = 5) -> DataFrame:
