@@ -21,12 +21,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--year", type=int, default=2023, help="year of --months")
     p.add_argument("--url-prefix", default="", help="published location prefix of the expected files (with --months)")
     p.add_argument("--warehouse", required=True, help="folder of the published tables")
+    p.add_argument("--database", help="also publish every table by name in this database, which is created if absent")
+    p.add_argument("--format", default="parquet", help="file format of the published tables")
     p.add_argument("--ingest-run", required=True, help="ingestion run id")
     p.add_argument("--quality-run", required=True, help="quality run id")
     p.add_argument("--run-time", required=True, help="run time, 'yyyy-MM-dd HH:mm:ss' in UTC")
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName("tollgate").getOrCreate()
-    store = TableStore(spark, a.warehouse)
+    store = TableStore(spark, a.warehouse, a.format, a.database)
     if a.manifest:
         manifest = spark.read.parquet(a.manifest)
     else:

@@ -51,12 +51,15 @@ def data_dictionary(spark: SparkSession, database: str, tables: Sequence[str] =
     found = []
     for table in tables:
         columns = spark.catalog.listColumns(f"{database}.{table}")
+        # Names are views; they note what the files behind them are partitioned by.
+        about = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {database}.{table}").collect()}
+        partitioned_by = about.get("partitioned_by", "").split(",")
         nulls = [F.count_if(F.col(f"`{c.name}`").isNull()).alias(f"n{i}") for i, c in enumerate(columns)]
         counted = spark.table(f"{database}.{table}").agg(F.count(F.lit(1)).alias("records"), *nulls)
         rows = [
             F.struct(
                 F.lit(i + 1).alias("position"), F.lit(c.name).alias("column_name"), F.lit(c.dataType).alias("data_type"),
-                F.lit(c.isPartition).alias("is_partition"), F.col("records"), F.col(f"n{i}").alias("null_count"),
+                F.lit(c.name in partitioned_by).alias("is_partition"), F.col("records"), F.col(f"n{i}").alias("null_count"),
             )
             for i, c in enumerate(columns)
         ]

@@ -14,6 +14,8 @@ Each stage reads only what the previous one published.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from tollgate.operators.summaries import layer_counts
 from tollgate.plans import taxi
 from tollgate.plans.gold import may_hourly_passengers, monthly_amount
 from tollgate.session import checkpointed, use_utc
-from tollgate.sinks.store import TableStore
+from tollgate.sinks.store import TableStore, Version
 from tollgate.sources import landing as L
 from tollgate.sources.tables import checked_broadcast
 
@@ -55,7 +57,7 @@ def audit_landing(
     names = checked_broadcast(expected.select("file_name").distinct())
     listing = L.list_landing(spark, landing_dir).join(names, "file_name", "left_semi")
     checks = checkpointed(L.file_checks(listing, contract))
-    return L.file_inventory(expected, checks, run), checks
+    return checkpointed(L.file_inventory(expected, checks, run)), checks
 
 
 def read_inventory(store: TableStore) -> DataFrame:
@@ -94,22 +96,33 @@ def bronze_from_landing(
 
 
 def record_attempt(store: TableStore, inventory: DataFrame, run: RunStamp) -> None:
-    """Log this run's inventory rows, then refuse to go on unless every expected file succeeded."""
-    logged = read_inventory(store).where(F.col("ingestion_run_id") == run.run_id)
+    """Log this run's inventory rows, then refuse to go on unless every expected file succeeded.
+
+    One aggregate over this run's rows compares them with what the log holds and judges the gate.
+    """
     outcome = ["file_name", "status", "sha256_checksum"]
-    if logged.limit(1).count() and (
-        inventory.select(outcome).exceptAll(logged.select(outcome).distinct()).limit(1).count()
-        or logged.join(inventory, "file_name", "left_anti").limit(1).count()
-    ):
+    now = inventory.dropDuplicates(["file_name"])
+    logged = read_inventory(store).where(F.col("ingestion_run_id") == run.run_id).select(outcome).distinct()
+    same = F.col("l.status").eqNullSafe(F.col("n.status")) & F.col("l.sha256_checksum").eqNullSafe(F.col("n.sha256_checksum"))
+    found = now.alias("n").join(logged.alias("l"), "file_name", "full").agg(
+        F.count("l.status").alias("logged"), F.count_if(~same).alias("different"),
+        F.count("n.status").alias("expected"), F.count_if(F.col("n.status") == A.SUCCESS).alias("succeeded"),
+    ).first()
+    if found["logged"] and found["different"]:
         raise ReusedRunError(f"run {run.run_id} was audited before with another outcome; use a new run id")
-    merge_inventory(store, inventory)
-    g = A.gate(inventory).first()
-    if not g["complete"]:
+    if not found["logged"]:
+        store.append(now.select(*inventory.columns), taxi.INVENTORY_TABLE)
+    if found["succeeded"] != found["expected"]:
         raise IncompleteLandingError(
-            f"run {run.run_id}: {g['succeeded']} of {g['expected']} expected files succeeded; Bronze not published"
+            f"run {run.run_id}: {found['succeeded']} of {found['expected']} expected files succeeded; Bronze not published"
         )
 
 
+def delivered(inventory: DataFrame) -> dict[str, str]:
+    """The checksum of each expected file of a run (one row of metadata per file)."""
+    return {r["file_name"]: r["sha256_checksum"] for r in inventory.select("file_name", "sha256_checksum").collect()}
+
+
 def ingest(
     spark: SparkSession,
     store: TableStore,
@@ -126,12 +139,20 @@ def ingest(
     outcome; otherwise the log would not say what was published.
     """
     inventory, checks = audit_landing(spark, expected, landing_dir, run)
-    record_attempt(store, checkpointed(inventory), run)
+    record_attempt(store, inventory, run)
     bronze = bronze_from_landing(spark, expected, checks, run, safe_cast=safe_cast)
-    store.publish({taxi.BRONZE_TABLE: (bronze, taxi.PARTITION_COLUMNS)}, version=run.run_id)
+    store.commit([store.write_version(bronze, taxi.BRONZE_TABLE, run.run_id, taxi.PARTITION_COLUMNS, delivered(inventory))])
     return read_inventory(store).where(F.col("ingestion_run_id") == run.run_id)
 
 
+#: Keeps the rejected rows of each delivered file in a folder of their own, so that a file can be replaced alone.
+BY_DELIVERY = "_delivery"
+
+
+def by_delivery(rejected: DataFrame) -> DataFrame:
+    return rejected.withColumn(BY_DELIVERY, F.col("source_file"))
+
+
 def quality_outputs(
     bronze: DataFrame, run: RunStamp, rules: Sequence[Rule] | None = None
 ) -> dict[str, tuple[DataFrame, Sequence[str]]]:
@@ -141,7 +162,7 @@ def quality_outputs(
     silver = stamp_quality_run(bronze.where(Q.approved_filter(rules)), run, before=taxi.PARTITION_COLUMNS)
     return {
         taxi.SILVER_TABLE: (silver.select(*taxi.SILVER_COLUMNS), taxi.PARTITION_COLUMNS),
-        taxi.REJECTED_TABLE: (Q.rejected_rows(validated), ()),
+        taxi.REJECTED_TABLE: (by_delivery(Q.rejected_rows(validated)), (BY_DELIVERY,)),
         taxi.METRICS_TABLE: (Q.dq_metrics(bronze, rules, run, taxi.SILVER_TABLE), ()),
     }
 
@@ -189,8 +210,8 @@ def run_quality(
     # Rejected rows are a few percent of Bronze, spread over every input
     # split; a rebalance (only of those rows) lets adaptive execution write
     # them as files of the advisory size instead of one small file per task.
-    rejected = Q.rejected_rows(validated).hint("rebalance")
-    entries.append(store.write_version(rejected, taxi.REJECTED_TABLE, run.run_id))
+    rejected = by_delivery(Q.rejected_rows(validated)).hint("rebalance", BY_DELIVERY)
+    entries.append(store.write_version(rejected, taxi.REJECTED_TABLE, run.run_id, (BY_DELIVERY,)))
     total = int(counts["total"])
     rows = [
         (run.run_id, r.name, int(counts[f"v{i}"]), total, (counts[f"v{i}"] / total) if total else 0.0)
@@ -223,52 +244,46 @@ def refresh_gold(store: TableStore, version: str) -> None:
     )
 
 
-def redelivered_files(store: TableStore, inventory: DataFrame) -> list[str]:
-    """Expected files whose content is not the one that the published Bronze was made from.
-
-    Bronze rows name their run, and the audit log has that run's checksum.  So a delivery
-    that was logged but never published still counts as new.
-    """
-    made = store.read(taxi.BRONZE_TABLE).select(F.col("source_file").alias("file_name"), "ingestion_run_id").distinct()
-    current = made.join(read_inventory(store), ["file_name", "ingestion_run_id"]).select("file_name", "sha256_checksum").distinct()
-    return [r["file_name"] for r in inventory.join(current, ["file_name", "sha256_checksum"], "left_anti").select("file_name").collect()]
-
-
 def backfill(
     spark: SparkSession, store: TableStore, expected: DataFrame, landing_dir: str, ingest_run: RunStamp, quality_run: RunStamp
 ) -> list[str]:
     """Take in files that were delivered again with new content; returns their names.
 
-    Only those files are read and checked against the rules.  Their old rows make way for the new ones in Bronze, Silver
-    and the rejected table; all other rows are carried over as they are, old run values included.  Metrics
-    and Gold are renewed over everything.  All layers become current in one commit, so a file that can't be
-    read changes none of them.
+    New is a file whose checksum is not the one that the published Bronze was made from.  Only those files are read and checked
+    against the rules.  Of Bronze and Silver, only partitions that hold or get rows of theirs are written anew, with all other rows in
+    them as they were; the rejected rows of a file have a partition of their own.  All other partitions keep their
+    data files.  Metrics and Gold are renewed over everything.  All layers become current in one commit, so a file that
+    can't be read changes none of them.
     """
     inventory, checks = audit_landing(spark, expected, landing_dir, ingest_run)
-    inventory = checkpointed(inventory)
     record_attempt(store, inventory, ingest_run)
-    changed = redelivered_files(store, inventory)
+    published = store.current(taxi.BRONZE_TABLE).sources or {}
+    arrived = delivered(inventory)
+    changed = sorted(name for name, checksum in arrived.items() if published.get(name) != checksum)
     if not changed:
         return changed
     new = F.col("source_file").isin(changed)
     version, rules = quality_run.run_id, taxi.trip_rules()
+    rows = bronze_from_landing(spark, expected.where(F.col("file_name").isin(changed)), checks, ingest_run)
+    before = store.read(taxi.BRONZE_TABLE)
+    touched = [tuple(r) for r in before.where(new).unionByName(rows).select(*taxi.PARTITION_COLUMNS).distinct().collect()]
+    within = reduce(or_, [reduce(and_, [F.col(c).eqNullSafe(v) for c, v in zip(taxi.PARTITION_COLUMNS, t)]) for t in touched], F.lit(False))
 
-    def replaced(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, str, str, str, str]:
-        return store.write_version(store.read(table).where(~new).unionByName(rows), table, version, partition_by)
+    def renewed(table: str, arriving: DataFrame, sources: dict[str, str] | None = None) -> Version:
+        return store.write_partitions(store.read(table).where(within & ~new).unionByName(arriving), table, version, touched, sources)
 
-    arrived = bronze_from_landing(spark, expected.where(F.col("file_name").isin(changed)), checks, ingest_run)
-    entries = [replaced(taxi.BRONZE_TABLE, arrived, taxi.PARTITION_COLUMNS)]
+    entries = [renewed(taxi.BRONZE_TABLE, rows, arrived)]
     bronze = store.read_written(entries[0])
-    fresh = quality_outputs(bronze.where(new), quality_run, rules)
-    entries.append(replaced(taxi.SILVER_TABLE, fresh[taxi.SILVER_TABLE][0], taxi.PARTITION_COLUMNS))
+    fresh = quality_outputs(bronze.where(within & new), quality_run, rules)
+    entries.append(renewed(taxi.SILVER_TABLE, fresh[taxi.SILVER_TABLE][0]))
     silver = store.read_written(entries[1])
-    entries.append(replaced(taxi.REJECTED_TABLE, fresh[taxi.REJECTED_TABLE][0]))
-    renewed = {
+    entries.append(store.write_partitions(fresh[taxi.REJECTED_TABLE][0], taxi.REJECTED_TABLE, version, [(name,) for name in changed]))
+    summaries = {
         taxi.METRICS_TABLE: Q.dq_metrics(bronze, rules, quality_run, taxi.SILVER_TABLE),
         taxi.GOLD_MONTHLY_TABLE: monthly_amount(silver),
         taxi.GOLD_HOURLY_TABLE: may_hourly_passengers(silver),
     }
-    entries += [store.write_version(df, table, version) for table, df in renewed.items()]
+    entries += [store.write_version(df, table, version) for table, df in summaries.items()]
     store.commit(entries)
     return changed
 
@@ -301,6 +316,19 @@ def medallion_refresh(
     return layer_counts({layer: store.read(t) for layer, t in PUBLISHED_LAYERS.items()})
 
 
+def roll_back(store: TableStore) -> None:
+    """Bring every published layer back to what the last refresh before the current one had published, all together.
+
+    A refresh ends with Gold.  If some layer is newer than Gold, the refresh that made it never
+    ended, and only that one is undone.  The audit log is not touched.
+    """
+    complete = store.commit_times(taxi.GOLD_MONTHLY_TABLE)
+    unfinished = any(store.commit_times(t)[-1] > complete[-1] for t in PUBLISHED_LAYERS.values())
+    if not unfinished and len(complete) < 2:
+        raise LookupError("there is no earlier refresh to go back to")
+    store.restore(list(PUBLISHED_LAYERS.values()), complete[-1] if unfinished else complete[-2])
+
+
 def silver_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the quality stage over Bronze derived from the landed-row tables.
 
