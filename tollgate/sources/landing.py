@@ -235,6 +235,19 @@ def file_checks(listing: DataFrame, contract: Contract, checksum: bool = True) -
     return _one_file_per_task(listing).mapInPandas(_checker(contract.names, checksum), CHECKS_SCHEMA)
 
 
+class UnreadableFileError(RuntimeError):
+    """A landed file that should be taken in can't be read."""
+
+
+def readable_files(checks: DataFrame) -> list[tuple[str, str]]:
+    """Path and layout key of every checked file, as :func:`scan_by_layout` takes them; an unreadable one is an error."""
+    rows = checks.select("file_name", "path", "layout", "readable", "error_message").collect()
+    failed = [f"{r['file_name']} ({(r['error_message'] or '').splitlines()[:1]})" for r in rows if not r["readable"]]
+    if failed:
+        raise UnreadableFileError(f"can't read {', '.join(sorted(failed))}")
+    return [(r["path"], str(r["layout"])) for r in rows]
+
+
 def file_inventory(expected: DataFrame, checks: DataFrame, run: RunStamp) -> DataFrame:
     """One audit row per expected file: SUCCESS, or ERROR with a message.
 

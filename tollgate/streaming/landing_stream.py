@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -85,13 +86,17 @@ def batch_bronze(
     run_id: str,
     contract: Contract = taxi.TRIP_CONTRACT,
     checksum: bool = True,
-) -> tuple[DataFrame, DataFrame]:
-    """Bronze rows and inventory rows for the files of one micro-batch.
+    record: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Bronze rows for the files of one micro-batch.
 
     Only files the manifest lists are ingested; each gets one inventory row
-    stamped with the run id and its landing time.  ``ingestion_timestamp`` of
-    a Bronze row is its file's landing time.  Jobs that drop the inventory
+    stamped with the run id and its landing time, which goes to ``record``.  ``ingestion_timestamp`` of
+    a Bronze row is its file's landing time.  Jobs that keep no inventory
     rows leave out the ``checksum``, so files are not read in full for it.
+
+    A listed file that can't be read is recorded and then stops the stream with an error, for Spark's file
+    source never takes a name twice.  Once the file has come again whole, a restart repeats the batch and takes it in.
     """
     listing = spark.createDataFrame(
         [(f.file_name, f.path, f.size) for f in files], L.LISTING_SCHEMA
@@ -106,13 +111,13 @@ def batch_bronze(
     inv = inv.join(F.broadcast(landed), inv["file_name"] == landed["__lf"]).select(
         *[F.col("landed_at").alias("ingestion_timestamp") if c == "ingestion_timestamp" else F.col(c) for c in inv.columns]
     )
-    ok = checks.where("readable").join(
-        checked_broadcast(exp.select(F.col("file_name").alias("__n"), "source_url")), F.col("file_name") == F.col("__n")
-    )
-    ok_rows = ok.select("path", "layout").collect()
-    if not ok_rows:
-        return spark.createDataFrame([], _bronze_schema()), inv
-    rows = L.scan_by_layout(spark, [(r["path"], str(r["layout"])) for r in ok_rows], contract)
+    if record is not None:
+        record(inv)
+    names_listed = checked_broadcast(exp.select("file_name").distinct())
+    ok_files = L.readable_files(checks.join(names_listed, "file_name", "left_semi"))
+    if not ok_files:
+        return spark.createDataFrame([], _bronze_schema())
+    rows = L.scan_by_layout(spark, ok_files, contract)
     urls = checked_broadcast(exp.select(F.col("file_name").alias("__f"), "source_url"))
     j = rows.join(urls, rows["source_file"] == urls["__f"]).join(F.broadcast(landed), F.col("source_file") == F.col("__lf"))
     bronze = j.select(
@@ -122,7 +127,7 @@ def batch_bronze(
         F.lit(run_id).alias("ingestion_run_id"),
         F.col("landed_at").alias("ingestion_timestamp"),
     )
-    return derive_partitions(bronze, taxi.PICKUP).select(*taxi.BRONZE_COLUMNS), inv
+    return derive_partitions(bronze, taxi.PICKUP).select(*taxi.BRONZE_COLUMNS)
 
 
 class _Stamp:
@@ -222,8 +227,8 @@ def bronze_stream(
         files = batch_files(batch)
         if not files:
             return
-        bronze, inv = batch_bronze(batch.sparkSession, files, expected, run_id)
-        write_batch(inv, f"{output_root}/inventory", batch_id)
+        log = partial(write_batch, path=f"{output_root}/inventory", batch_id=batch_id)
+        bronze = batch_bronze(batch.sparkSession, files, expected, run_id, record=log)
         write_batch(bronze, f"{output_root}/bronze", batch_id, taxi.PARTITION_COLUMNS)
 
     return start(spark, watched_dir, checkpoint, handle, max_files_per_trigger, available_now, output_root)

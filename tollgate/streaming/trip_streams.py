@@ -44,7 +44,7 @@ def quality_stream(
         files = batch_files(batch)
         if not files:
             return
-        bronze, _ = batch_bronze(batch.sparkSession, files, expected, "stream-0001", checksum=False)
+        bronze = batch_bronze(batch.sparkSession, files, expected, "stream-0001", checksum=False)
         # Kept for the two writes of this batch only; recomputed from the
         # batch's files if an executor holding it is lost.
         bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
@@ -104,7 +104,7 @@ def hourly_watermark_stream(
         files = batch_files(batch)
         if not files:
             return
-        bronze, _ = batch_bronze(s, files, expected, "stream-0001", checksum=False)
+        bronze = batch_bronze(s, files, expected, "stream-0001", checksum=False)
         silver = bronze.where(Q.approved_filter(rules)).select("source_file", taxi.PICKUP)
         silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -204,7 +204,7 @@ def daily_upsert_stream(
             return
         if store.exists(DAILY_STATE) and store.current_version(DAILY_STATE) >= version:
             return
-        bronze, _ = batch_bronze(s, files, expected, "stream-0001", checksum=False)
+        bronze = batch_bronze(s, files, expected, "stream-0001", checksum=False)
         day = F.to_date(taxi.PICKUP).alias("pickup_date")
         part = bronze.where(Q.approved_filter(rules)).groupBy(day).agg(
             F.count(F.lit(1)).alias("total_trips"),
