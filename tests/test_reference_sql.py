@@ -59,6 +59,9 @@ CASES = [
     (audit.error_message_digest, ref.ERROR_MESSAGE_DIGEST_SQL),
     (audit.run_gate_history, ref.RUN_GATE_HISTORY_SQL),
     (audit.run_outcomes_by_day, ref.RUN_OUTCOMES_BY_DAY_SQL),
+    (audit.file_versions_by_day, ref.FILE_VERSIONS_BY_DAY_SQL),
+    (gold.monthly_amount_intervals, ref.MONTHLY_AMOUNT_INTERVALS_SQL),
+    (quality.rejection_drivers, ref.REJECTION_DRIVERS_SQL),
 ]
 
 
@@ -70,7 +73,7 @@ def test_matches_reference_sf001(spark, sf001, fn, sql):
 ODD_CASES = [c for c in CASES if c[0] in (
     landed.repeated_row_report, landed.deduplicated_bronze, landed.monthly_amount_dedup_effect, landed.null_profile_by_file, quality.dq_metrics,
     quality.validate_rows, gold.trip_duration_percentiles, audit.latest_file_status, audit.checksum_drift,
-    audit.error_message_digest, audit.run_gate_history, zones.top_pickup_zones_by_month,
+    audit.error_message_digest, audit.run_gate_history, audit.file_versions_by_day, quality.rejection_drivers, zones.top_pickup_zones_by_month,
 )]
 
 

@@ -97,6 +97,36 @@ def run_gate_history(log: DataFrame) -> DataFrame:
     return agg.withColumn("complete", F.col("succeeded_files") == F.col("expected_files"))
 
 
+def file_versions_by_day(expected: DataFrame, log: DataFrame) -> DataFrame:
+    """For every file and day: what the log knew by the end of that day, and which version the published tables were made from.
+
+    The newest rows of each day are carried on to later days; no row is compared with all earlier ones.  Only a run in which every file
+    succeeded publishes.  ``waiting``: good content of the file is not published yet.
+    """
+    day = F.to_date("ingestion_timestamp").alias("as_of_date")
+    runs = run_gate_history(log).where("complete").groupBy(day).agg(F.max(F.struct("ingestion_timestamp", "ingestion_run_id")).alias("published"))
+    span = log.agg(F.min(F.to_date("ingestion_timestamp")).alias("first"), F.max(F.to_date("ingestion_timestamp")).alias("last"))
+    days = span.where(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("as_of_date"))
+    good = (F.col("status") == SUCCESS) & F.col("sha256_checksum").isNotNull()
+    newest = log.groupBy("file_name", day).agg(
+        F.max(F.struct("ingestion_timestamp", "ingestion_run_id", "status")).alias("last"),
+        F.max(F.when(good, F.struct("ingestion_timestamp", "ingestion_run_id", "sha256_checksum"))).alias("good"),
+    )
+    # Days are few, and files one row each: the calendar is their product.
+    calendar = days.join(runs, "as_of_date", "left").crossJoin(F.broadcast(expected.select("file_name").distinct()))
+    so_far = Window.partitionBy("file_name").orderBy("as_of_date")
+    known = calendar.join(newest, ["file_name", "as_of_date"], "left").select(
+        "file_name", "as_of_date", *[F.max(c).over(so_far).alias(c) for c in ("last", "good", "published")]
+    ).withColumn("published_run_id", F.col("published.ingestion_run_id"))
+    content = log.groupBy("file_name", F.col("ingestion_run_id").alias("published_run_id")).agg(F.max("sha256_checksum").alias("published_checksum"))
+    current = F.col("good.sha256_checksum").eqNullSafe(F.col("published_checksum"))
+    return known.join(content, ["file_name", "published_run_id"], "left").select(
+        "as_of_date", "file_name", F.col("last.status").alias("last_status"), F.col("good.ingestion_run_id").alias("good_run_id"),
+        F.col("good.sha256_checksum").alias("good_checksum"), "published_run_id", "published_checksum",
+        (F.col("good").isNotNull() & ~current).alias("waiting"),
+    )
+
+
 def run_outcomes_by_day(log: DataFrame) -> DataFrame:
     runs = run_gate_history(log)
     return runs.groupBy(F.to_date("ingestion_timestamp").alias("run_date")).agg(

@@ -32,3 +32,7 @@ def run_gate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_outcomes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.run_outcomes_by_day(inventory_history(spark, tables_dir))
+
+
+def file_versions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.file_versions_by_day(read_table(spark, tables_dir, "landing_manifest"), inventory_history(spark, tables_dir))

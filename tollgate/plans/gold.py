@@ -108,6 +108,26 @@ def avg_passengers_by_hour(
     return may_hourly_passengers(silver_rows(spark, tables_dir), start, end).orderBy("pickup_hour")
 
 
+def monthly_amount_intervals(spark: SparkSession, tables_dir: str, z: float = 1.96) -> DataFrame:
+    """Monthly mean amounts with the range that holds the true mean in 95 % of cases, and whether a month's change is more than chance.
+
+    Trips are taken as independent draws.  One pass sums the trips; the rest works on one row per month.
+    """
+    months = silver_rows(spark, tables_dir).groupBy(F.trunc(taxi.PICKUP, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("total_trips"), F.avg("total_amount").alias("mean"),
+        (F.stddev_samp("total_amount") / F.sqrt(F.count("total_amount"))).alias("error"),
+    )
+    before = months.select(F.add_months("month", 1).alias("month"), F.col("mean").alias("mean_before"), F.col("error").alias("error_before"))
+    change = F.col("mean") - F.col("mean_before")
+    # A single trip tells nothing about the spread.
+    both = F.sqrt(F.pow(F.coalesce("error", F.lit(0.0)), 2) + F.pow(F.coalesce("error_before", F.lit(0.0)), 2))
+    return months.join(before, "month", "left").select(
+        F.date_format("month", "yyyy-MM").alias("reference_month"), "total_trips", F.col("mean").alias("avg_total_amount"),
+        F.col("error").alias("std_error"), (F.col("mean") - z * F.col("error")).alias("lower"), (F.col("mean") + z * F.col("error")).alias("upper"),
+        change.alias("change"), (F.abs(change) > z * both).alias("change_is_clear"),
+    )
+
+
 def silver_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Ten Silver rows for a person to look at, in a repeatable order."""
     return S.preview_rows(silver_rows(spark, tables_dir), n, order_by=[taxi.PICKUP, "source_file", "total_amount"])

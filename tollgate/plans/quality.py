@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tollgate.functions.rules import equal_to
 from tollgate.functions.time import month_label
 from tollgate.operators import quality as Q
+from tollgate.operators.drivers import flag_drivers
 from tollgate.plans import taxi
-from tollgate.plans.flow import bronze_rows, validated_rows
+from tollgate.plans.flow import bronze_rows, landed_rows, listed, manifest, validated_rows
 from tollgate.plans.stages import gold_refresh
 
 
@@ -158,3 +159,14 @@ def quality_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows failing each quality dimension (completeness, validity, consistency,
     temporal conformity): a row counts once per dimension however many of its rules it breaks."""
     return Q.dimension_metrics(bronze_rows(spark, tables_dir), taxi.trip_rules())
+
+
+#: What a delivery or a trip can have in common with others without any rule looking at it.
+DRIVER_ATTRIBUTES = ("landed_file", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type")
+
+
+def rejection_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of columns outside the rules, alone or together, whose rows are rejected unusually often."""
+    rows = listed(landed_rows(spark, tables_dir, taxi.RAW_TRIP_CONTRACT), manifest(spark, tables_dir))
+    judged = rows.withColumn("rejected", ~Q.approved_filter(taxi.trip_rules())).withColumnRenamed("source_file", "landed_file")
+    return flag_drivers(judged, DRIVER_ATTRIBUTES, "rejected")

@@ -8,6 +8,8 @@ expressions below, which spell out Bronze, the nine rules and Silver.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 # Landed rows of both layouts, matched by name and cast to the contract types.
 LANDED = """
 landed AS (
@@ -690,3 +692,51 @@ SELECT m.reference_month, m.file_name, l.landed_at,
        (epoch(l.landed_at) - epoch(make_timestamp(2023, m.reference_month, 1, 0, 0, 0) + INTERVAL 1 MONTH)) / 3600.0 AS delay_hours
 FROM landing_manifest m LEFT JOIN landed l ON l.landed_file = m.file_name
 """
+
+MONTHLY_AMOUNT_INTERVALS_SQL = FLOW + """
+, months AS (
+  SELECT date_trunc('month', tpep_pickup_datetime) AS month, count(*) AS total_trips, avg(total_amount) AS mean,
+         stddev_samp(total_amount) / sqrt(count(*)) AS error
+  FROM silver GROUP BY 1
+)
+SELECT strftime(m.month, '%Y-%m') AS reference_month, m.total_trips, m.mean AS avg_total_amount, m.error AS std_error,
+       m.mean - 1.96 * m.error AS lower, m.mean + 1.96 * m.error AS upper, m.mean - b.mean AS change,
+       abs(m.mean - b.mean) > 1.96 * sqrt(m.error * m.error + b.error * b.error) AS change_is_clear
+FROM months m LEFT JOIN months b ON b.month = m.month - INTERVAL 1 MONTH
+"""
+
+FILE_VERSIONS_BY_DAY_SQL = """
+WITH log AS (SELECT *, CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS run_date FROM inventory_history),
+days AS (SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS as_of_date FROM log),
+complete AS (SELECT ingestion_run_id FROM log GROUP BY 1 HAVING count(DISTINCT file_name) = count(DISTINCT file_name) FILTER (WHERE status = 'SUCCESS')),
+known AS (
+  SELECT d.as_of_date, m.file_name,
+    (SELECT status FROM log l WHERE l.file_name = m.file_name AND run_date <= as_of_date ORDER BY ingestion_timestamp DESC, ingestion_run_id DESC LIMIT 1) AS last_status,
+    (SELECT {'r': ingestion_run_id, 'c': sha256_checksum} FROM log l WHERE l.file_name = m.file_name AND run_date <= as_of_date AND status = 'SUCCESS'
+       AND sha256_checksum IS NOT NULL ORDER BY ingestion_timestamp DESC, ingestion_run_id DESC LIMIT 1) AS good,
+    (SELECT ingestion_run_id FROM log JOIN complete USING (ingestion_run_id) WHERE run_date <= as_of_date
+       ORDER BY ingestion_timestamp DESC, ingestion_run_id DESC LIMIT 1) AS published_run_id
+  FROM days d, (SELECT DISTINCT file_name FROM landing_manifest) m
+)
+SELECT as_of_date, k.file_name, last_status, good.r AS good_run_id, good.c AS good_checksum, published_run_id, p.sha256_checksum AS published_checksum,
+       good.c IS NOT NULL AND good.c IS DISTINCT FROM p.sha256_checksum AS waiting
+FROM known k LEFT JOIN (SELECT DISTINCT file_name, ingestion_run_id, sha256_checksum FROM log) p ON p.file_name = k.file_name AND p.ingestion_run_id = published_run_id
+"""
+
+ATTRIBUTES = ("landed_file", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type")
+
+# All combinations of up to three attributes; grouping() has a bit for each attribute that a combination leaves open.
+REJECTION_DRIVERS_SQL = FLOW + f"""
+, combos AS (
+  SELECT grouping({", ".join(ATTRIBUTES)}) AS open, {", ".join(ATTRIBUTES)}, count(*) AS records,
+         count(*) FILTER (WHERE NOT approved) AS hits, count(*) FILTER (WHERE NOT approved) / count(*) AS rate
+  FROM bronze GROUP BY GROUPING SETS ({", ".join(f"({', '.join(s)})" for n in (1, 2, 3) for s in combinations(ATTRIBUTES, n))})
+),
+total AS (SELECT count(*) AS n, count(*) FILTER (WHERE NOT approved) AS h FROM bronze),
+often AS (SELECT c.* FROM combos c, total WHERE hits >= 30 AND 100 * hits >= h)
+SELECT concat_ws('|', {", ".join(f"CASE WHEN c.open & {2 ** (5 - i)} = 0 THEN '{a}' END" for i, a in enumerate(ATTRIBUTES))}) AS attributes,
+       {", ".join("c." + a for a in ATTRIBUTES)}, c.records, c.hits AS rejected_records, c.rate AS rejected_rate
+FROM often c, total WHERE c.rate >= 2 * h / n AND NOT EXISTS (
+  SELECT 1 FROM often p WHERE p.open <> c.open AND p.open & c.open = c.open AND p.rate >= c.rate
+  AND {" AND ".join(f"(p.open & {2 ** (5 - i)} > 0 OR p.{a} IS NOT DISTINCT FROM c.{a})" for i, a in enumerate(ATTRIBUTES))})
+"""

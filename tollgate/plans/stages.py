@@ -13,11 +13,11 @@ Each stage reads only what the previous one published.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.rules import Rule
@@ -244,6 +244,12 @@ def refresh_gold(store: TableStore, version: str) -> None:
     )
 
 
+def in_partitions(partitions: Iterable[Sequence]) -> Column:
+    """True for rows of the given pickup years and months. Only their folders are read."""
+    each = [reduce(and_, [F.col(c).eqNullSafe(v) for c, v in zip(taxi.PARTITION_COLUMNS, p)]) for p in partitions]
+    return reduce(or_, each, F.lit(False))
+
+
 def backfill(
     spark: SparkSession, store: TableStore, expected: DataFrame, landing_dir: str, ingest_run: RunStamp, quality_run: RunStamp
 ) -> list[str]:
@@ -267,7 +273,7 @@ def backfill(
     rows = bronze_from_landing(spark, expected.where(F.col("file_name").isin(changed)), checks, ingest_run)
     before = store.read(taxi.BRONZE_TABLE)
     touched = [tuple(r) for r in before.where(new).unionByName(rows).select(*taxi.PARTITION_COLUMNS).distinct().collect()]
-    within = reduce(or_, [reduce(and_, [F.col(c).eqNullSafe(v) for c, v in zip(taxi.PARTITION_COLUMNS, t)]) for t in touched], F.lit(False))
+    within = in_partitions(touched)
 
     def renewed(table: str, arriving: DataFrame, sources: dict[str, str] | None = None) -> Version:
         return store.write_partitions(store.read(table).where(within & ~new).unionByName(arriving), table, version, touched, sources)
