@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,26 @@ def test_odd_rows(spark):
     pages = rows.withColumn("text", F.lit("made up")).withColumn("n_chars", F.lit(1))
     assert [len(r["text"]) for r in extract_text(pages).collect()] == [0, 0, 9000 * 6 - 1]
     assert extract_text(pages.where(F.lit(False))).count() == 0
+
+
+# Made-up pages, each with a long paragraph and a part that is easily taken for something else.
+LONG = "The council met on Tuesday, and after a long debate, it agreed to repair the old bridge; work begins in spring. " * 4
+
+
+@pytest.mark.parametrize("part, text", [
+    ("<header><h1>Bridge to be repaired</h1></header>", "Bridge to be repaired"),
+    ('<p class="market-share">Its share of trade grew.</p>', "Its share of trade grew."),
+    ('<div class="naval-history">Ships were built here.</div>', "Ships were built here."),
+    ("<p title=it's>A quote in a title.</p>", "A quote in a title."),
+    ('<p title="a > b">An arrow in a title.</p>', "An arrow in a title."),
+])
+def test_no_article_text_is_taken_for_something_else(part, text):
+    page = f"<html><body><nav><a>Home</a></nav><article>{part}<p>{LONG}</p><p class='advert'>Buy now!</p></article></body></html>"
+    assert main_text(page) == f"{text}\n{LONG.strip()}"
+
+
+def test_broken_tags_take_linear_time():
+    for page in ("<a " * 300_000, "<script " * 100_000, "<!x " * 200_000, "<p a='" * 150_000, '<p a= "' * 150_000):
+        begin = time.process_time()
+        main_text(page)
+        assert time.process_time() - begin < 3

@@ -69,3 +69,17 @@ def test_words_near_each_other_in_any_order(spark):
     bench = spark.createDataFrame([(9, "red apples green pears")], "item_id long, text string")
     rows = {r["doc_id"]: (r["item_ids"], r["near_item_ids"]) for r in phrase_index.benchmark_overlap(docs, bench).collect()}
     assert rows == {1: ([], [9]), 2: ([], [9]), 3: ([], [])}
+
+
+def test_repeated_rows_have_a_result_each_in_any_number_of_passes(spark, monkeypatch):
+    docs = docs_frame(spark)
+    items = spark.createDataFrame([(i, " ".join(f"word{(i * 31 + j) % 977}" for j in range(12))) for i in range(20)], "item_id long, text string")
+
+    def rows():
+        found = phrase_index.benchmark_overlap(docs, items).collect()
+        return sorted((str(r["doc_id"]), r["n_words"], r["n_hit"], sorted(r["item_ids"])) for r in found)
+
+    at_once = rows()
+    assert len(at_once) == docs.count()
+    monkeypatch.setattr(phrase_index, "PASS_CHARS", 500)
+    assert rows() == at_once

@@ -31,18 +31,22 @@ MAIN = frozenset("article main".split())
 PAGE = frozenset("html body".split())
 #: Words in a block's class, id or role that mark it as not part of the article.
 ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
-    r"comments?|disqus|replies|respond|sidebar|aside|widget|related|share|social|nav\w*|menu|breadcrumbs?|pagination|footer|header|"
+    r"(?:^|[\s_-])(?:ads?|advert(?:s|isements?|ising)?|sponsor(?:s|ed)?|promo(?:s|tions?|tional)?|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
+    r"comments?|disqus|replies|respond|sidebar|aside|widget|related|share|social|nav(?:s|bar|igation|links?|menu|list)?|menu|breadcrumbs?|pagination|footer|header|"
     r"masthead|copyright|login|search|contentinfo|complementary)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Blocks that are a piece of running text. Their marks often describe what it says, so only a mark of its own counts there.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption caption".split())
 #: Marks that tell how a block is laid out, such as ``with-sidebar``, not what it is.
 LAYOUT_WORDS = re.compile(r"(?<![\w-])(?:has|have|no|with|without)[_-][\w-]+", re.IGNORECASE)
 #: A tag that closes an open one of the same group when it starts, as browsers do.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
+#: A quote only opens a value after an equals sign. A tag that never closes runs to the page's end, so no part is looked at twice.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"
+    r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>=]++|=)*+)(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -132,9 +136,18 @@ def _is_aside(step: str) -> bool:
     tag, _, marks = step.partition(".")
     if tag in MAIN or tag in PAGE:
         return False
+    if tag in TEXT_TAGS:
+        return any(ASIDE_WORDS.fullmatch(mark) for mark in marks.split())
     return tag in ASIDE or bool(marks and ASIDE_WORDS.search(LAYOUT_WORDS.sub(" ", marks)))
 
 
+def _asides(path: Path) -> list[int]:
+    """The steps of a path that mark menus, adverts and the like. The header of an article holds its headline and stays."""
+    found = [i for i, step in enumerate(path) if _is_aside(step)]
+    article = next((i for i, step in enumerate(path) if step.partition(".")[0] == "article"), len(path)) if found else 0
+    return [i for i in found if not (i > article and path[i] == "header")]
+
+
 def article_paths(ratios: dict[Path, float], letters: dict[Path, int]) -> set[Path]:
     """The paths that lie in no block marked as a menu, advert and the like.
 
@@ -147,7 +160,7 @@ def article_paths(ratios: dict[Path, float], letters: dict[Path, int]) -> set[Pa
     best: dict[int, float] = defaultdict(float)
     around = set()
     for path, ratio in ratios.items():
-        blocks = [path[: i + 1] for i, step in enumerate(path) if _is_aside(step)]
+        blocks = [path[: i + 1] for i in _asides(path)]
         marked[path] = [numbers.setdefault(block, len(numbers)) for block in blocks]
         last_main = max((i for i, step in enumerate(path) if step.partition(".")[0] == "main"), default=0) if blocks else 0
         for block, number in zip(blocks, marked[path]):

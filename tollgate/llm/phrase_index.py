@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tollgate.llm.tables import map_texts, row_key, without_rows
 from tollgate.llm.words import ALPHANUMERIC, split_words
+from tollgate.session import checkpointed
 from tollgate.sources.tables import read_table
 
 WINDOW = 10
@@ -212,21 +213,25 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     Returns the columns of :func:`search_index` plus ``n_hit``.  Words are runs of
     letters, digits and characters beyond ASCII, with A to Z in lower case.
-    The benchmark is searched for in passes of at most ``PASS_CHARS`` characters.
-    Null texts and texts without words match nothing; an item without an id
+    The benchmark is searched for in passes of at most ``PASS_CHARS`` characters; if it takes several, the
+    index is stored first and searched each time.  Repeated rows have a result each.  Null texts and texts without words match nothing; an item without an id
     marks words but is not listed.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     passes = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / PASS_CHARS))
+    stored = checkpointed(build_index(docs)) if passes > 1 else None
     found = None
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i).toPandas()
         phrases = item_phrases(part, window)
-        matches = search_index(build_index(docs, phrases.terms), phrases)
+        matches = search_index(build_index(docs, phrases.terms) if stored is None else stored, phrases)
         found = matches if found is None else found.unionByName(matches)
     if passes > 1:
         lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "item_ids", "near_item_ids")]
-        found = found.groupBy("doc_id", "row_key", "n_words").agg(*lists)
+        # Each pass has a row for every row of the documents, so equal rows are counted and come out as often as they went in.
+        copies = F.sequence(F.lit(1).cast("long"), (F.count(F.lit(1)) / passes).cast("long"))
+        found = found.groupBy("doc_id", "row_key", "n_words").agg(*lists, copies.alias("copies"))
+        found = found.withColumn("copies", F.explode("copies"))
     known = [F.array_distinct(F.array_compact(c)).alias(c) for c in ("item_ids", "near_item_ids")]
     return found.select("doc_id", "row_key", "n_words", "spans", covered_words(F.col("spans")).cast("long").alias("n_hit"), *known)
 
