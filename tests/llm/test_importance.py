@@ -25,9 +25,13 @@ def test_draws_follow_the_weights(spark):
 
     ratio = np.zeros(BUCKETS)
     ratio[ngram_buckets(next(split_words(pa.array(["aa"]), NOT_SPACE)))[0]] = np.log(3)
-    kept = resample(docs, ImportanceModel(ratio), 1000, temperature=1.0).where("kept")
-    assert kept.count() == 1000
-    assert 0.70 < kept.where("doc_id % 2 = 0").count() / 1000 < 0.80
+    draws = []
+    for seed in (1, 2, 3):
+        kept = {r["doc_id"] for r in resample(docs, ImportanceModel(ratio), 1000, seed).where("kept").collect()}
+        assert len(kept) == 1000 and 0.70 < sum(i % 2 == 0 for i in kept) / 1000 < 0.80
+        draws.append(kept)
+    # Another seed draws other documents.
+    assert len(draws[0] & draws[1]) < 200 and len(draws[1] & draws[2]) < 200
 
 
 def test_kth_largest_equals_sorting(spark):

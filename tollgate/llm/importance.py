@@ -20,7 +20,7 @@ BUCKETS = 1 << 16
 #: At most this many labelled documents, chosen by a hash of their id, are used to fit the target model and the threshold.
 LABELLED_ROWS = 20_000
 #: Scales the Gumbel noise. At 1 documents are drawn in proportion to their weights; lower values stay closer to the ranking.
-TEMPERATURE = 0.1
+TEMPERATURE = 1.0
 
 
 def ngram_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
