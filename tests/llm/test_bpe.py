@@ -52,8 +52,11 @@ def test_documents_equal_the_tokenizers_library(spark, sf001):
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(docs_frame(spark))
-    for r in bpe.decode(bpe.encode(docs, keep=("doc_id", "text"))).collect():
+    docs = with_clashing_columns(docs_frame(spark)).withColumn("decoded_text", F.lit("made up"))
+    decoded = bpe.decode(bpe.encode(docs, keep=("doc_id", "decoded_text", "text")))
+    assert decoded.columns == ["doc_id", "text", "token_ids", "decoded_text"]
+    for r in decoded.collect():
         ids = READER.encode(r["text"] or "", add_special_tokens=False).ids
+        assert r["decoded_text"] != "made up"
         assert np.frombuffer(r["token_ids"], "<u4").tolist() == ids
     assert bpe.decode(bpe.encode(docs.where(F.lit(False)))).count() == 0

@@ -2,7 +2,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from tests.llm.samples import docs_frame
+from tests.llm.samples import docs_frame, with_clashing_columns
 from tollgate.llm.sharding import rendezvous_shard, sharded_documents, with_slots
 
 
@@ -30,7 +30,10 @@ def test_weights_set_the_shares(spark):
 
 
 def test_odd_keys_and_empty_input(spark):
-    docs = docs_frame(spark).withColumn("shard", rendezvous_shard(["doc_id"], {0: 1.0, 1: 1.0}))
-    rows = with_slots(docs, ["doc_id"]).collect()
+    docs = with_clashing_columns(docs_frame(spark)).withColumns({"_start": F.lit(5), "_number": F.lit("n")})
+    docs = docs.withColumn("shard", rendezvous_shard(["doc_id"], {0: 1.0, 1: 1.0}))
+    placed = with_slots(docs, ["doc_id"])
+    rows = placed.collect()
+    assert placed.columns == docs.columns and {(r["_range"], r["_start"], r["_number"]) for r in rows} == {("made up _range", 5, "n")}
     assert len(rows) == docs.count() and len({(r["shard"], r["slot"]) for r in rows}) == len(rows)
     assert with_slots(docs.where(F.lit(False)), ["doc_id"]).count() == 0

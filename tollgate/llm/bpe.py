@@ -198,7 +198,8 @@ def encode(docs: DataFrame, path: str | None = None, text_col: str = "text", kee
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """``encoded`` with the text of its ``token_ids`` added as ``decoded_text``."""
+    """``encoded`` with the text of its ``token_ids`` as ``decoded_text``, in place of any column of that name."""
+    encoded = encoded.drop("decoded_text")
     source = tokenizer_source(encoded.sparkSession, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

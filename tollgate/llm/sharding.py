@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollgate.llm.tables import free_name
 from tollgate.sources.tables import read_table
 
 #: Slots are numbered in this many hash ranges per shard, so no task numbers a whole shard.
@@ -39,19 +40,20 @@ def with_slots(records: DataFrame, key: Sequence[str], shard: str = "shard", slo
     Records are numbered within hash ranges of the key, by key order; each
     range starts where the ones before it end.  The table of starts has at most
     ``SLOT_RANGES`` rows per shard, so it can be broadcast.  Equal keys share a
-    range and follow each other in no set order.
+    range and follow each other in no set order.  Other columns stay as they are; one named ``slot`` is replaced.
     """
     place = F.pmod(F.xxhash64(*[F.col(k) for k in key], F.lit("slot")), F.lit(SLOT_RANGES))
-    ranged = records.withColumn("_range", place)
-    starts = ranged.groupBy(shard, "_range").count().withColumn(
-        "_start", F.sum("count").over(Window.partitionBy(shard).orderBy("_range")) - F.col("count")
-    )
-    order = Window.partitionBy(shard, "_range").orderBy(*key)
+    part, number, start = (free_name(records, name) for name in ("_range", "_number", "_start"))
+    ranged = records.withColumn(part, place)
+    sizes = ranged.groupBy(shard, part).agg(F.count(F.lit(1)).alias(start))
+    before = F.sum(start).over(Window.partitionBy(shard).orderBy(part)) - F.col(start)
+    order = Window.partitionBy(shard, part).orderBy(*key)
     return (
-        ranged.withColumn("_number", F.row_number().over(order))
-        .join(F.broadcast(starts.drop("count")), [shard, "_range"])
-        .withColumn(slot, (F.col("_start") + F.col("_number") - 1).cast("long"))
-        .drop("_range", "_start", "_number")
+        ranged.withColumn(number, F.row_number().over(order))
+        .join(F.broadcast(sizes.withColumn(start, before)), [shard, part])
+        .withColumn(slot, (F.col(start) + F.col(number) - 1).cast("long"))
+        .drop(part, number, start)
+        .select(*records.columns, *([] if slot in records.columns else [slot]))
     )
 
 
