@@ -43,7 +43,8 @@ def test_odd_rows_also_with_ambiguous_chunk_ids(spark, monkeypatch, clash):
     kept = sorted((r["doc_id"] for r in rows if r["kept"]), key=lambda x: (x is None, x))
     assert kept == [2, 3, 4, 5, 7, 7, 9, 10, 11, 12, 13, 14, 15, 16, None]
     left = exact_dedup.without_exact_copies(docs)
-    assert left.columns == docs.columns and left.count() == len(kept)
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"] for r in left.collect()), key=lambda x: (x is None, x)) == [2, 3, 4, 5, 7, 9, 10, 11, 12, 13, 14, 15, 16, None]
     assert exact_dedup.exact_copies(docs.where(F.lit(False))).count() == 0
 
 

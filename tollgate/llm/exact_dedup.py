@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.tables import row_key, text_or_empty, without_rows
+from tollgate.llm.tables import free_name, row_key, text_or_empty, without_rows
 from tollgate.session import checkpointed
 from tollgate.sources.tables import read_table
 
@@ -68,8 +68,18 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts: the one with the largest ``doc_id``."""
-    return without_rows(docs, exact_copies(docs).where(~F.col("kept")).select("row_key"))
+    """``docs`` with one document of each group of equal texts: the one with the largest ``doc_id``.
+
+    Of rows that repeat this id and text, such as a file loaded twice, one stays as well.  Only their texts are moved.
+    """
+    copies = exact_copies(docs)
+    left = without_rows(docs, copies.where(~F.col("kept")).select("row_key"))
+    repeated = checkpointed(copies.where("kept and group_size > 1").groupBy("row_key").count().where("count > 1").select("row_key"))
+    if repeated.isEmpty():
+        return left
+    name = free_name(docs, "repeated")
+    once = left.join(repeated.toDF(name), row_key("doc_id", "text") == F.col(name), "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_rows(left, repeated).unionByName(once)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
