@@ -24,7 +24,7 @@ BAND = 4
 BANDS = 2 * PERMUTATIONS // BAND
 #: A pair is followed up if this many of its 120 values agree in four bits; at the threshold, 97 do and fewer than 76 once in 3 million times.
 AGREEING = 76
-#: Sets of a band's bucket that are compared with each other; larger buckets are divided by a second band.
+#: Sets of a band's bucket that are compared with each other in one task, about 100 bytes each. Larger buckets are compared part by part.
 WIDE = 1024
 #: Documents compared in one task. Larger clusters are split, and their parts compared with each other.
 BLOCK = 4096
@@ -129,9 +129,9 @@ def _agreeing(a: str, b: str) -> Column:
 
 
 def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, links between sets with agreeing sketches that join its components.
+    """For each part of a bucket, links between sets with agreeing sketches that join its components.
 
-    Sets of the largest component are together already, so only the others are compared, each with all members.
+    Only sets marked ``outside`` are compared, each with all members.
     """
     for batch in batches:
         found: list[tuple[int, int]] = []
@@ -140,7 +140,7 @@ def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             which = fields.field("set").to_numpy()
             _, label = np.unique(fields.field("component").to_numpy(), return_inverse=True)
             sketch = fields.field("sketch").flatten().to_numpy().view(np.uint64).reshape(len(which), -1)
-            for i in np.flatnonzero(label != np.bincount(label).argmax()):
+            for i in np.flatnonzero(fields.field("outside").to_numpy(zero_copy_only=False)):
                 x = sketch ^ sketch[i]
                 x |= x >> np.uint64(1)
                 x |= x >> np.uint64(2)
@@ -153,10 +153,36 @@ def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def _open_buckets(members: DataFrame, tested: int) -> DataFrame:
-    """Members (``set``, ``component``, ``bucket``) of buckets with more than one component and more than ``tested`` sets, with their number ``n``."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(sizes.where((F.col("low") < F.col("high")) & (F.col("n") > tested)).select("bucket", "n"), "bucket")
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """Members (``set``, ``component``, ``bucket``) of buckets that still hold several components.
+
+    Adds the bucket's size ``n``, whether a set is ``outside`` its largest component, and how many are (``n_outside``).
+    Buckets of up to three sets are left out: the links to their ends are all there are.
+    """
+    held = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("held"))
+    sizes = held.groupBy("bucket").agg(F.sum("held").alias("n"), F.max("held").alias("most"), F.max_by("component", F.struct("held", "component")).alias("main"))
+    joined = members.join(sizes.where("n > most and n > 3"), "bucket")
+    return joined.select("bucket", "set", "component", "n", (F.col("component") != F.col("main")).alias("outside"), (F.col("n") - F.col("most")).alias("n_outside"))
+
+
+def _in_parts(members: DataFrame, size: int) -> DataFrame:
+    """Members of open buckets with the ``part`` of the bucket they are compared in.
+
+    A bucket of up to ``size`` sets is one part.  A larger one is cut into blocks of members, and its outside sets
+    into rounds; each block meets each round in a part of its own, so every outside set is compared with
+    every member and no part holds more than about twice ``size``.
+    """
+    blocks, rounds = F.ceil(F.col("n") / size), F.ceil(F.col("n_outside") / size)
+
+    def part(block: Column, turn: Column, outside: Column) -> Column:
+        return F.struct((block * rounds + turn).alias("part"), outside.alias("outside"))
+
+    place = F.xxhash64("set", F.lit("part"))
+    as_member = F.transform(F.sequence(F.lit(0).cast("long"), rounds - 1), lambda turn: part(F.pmod(place, blocks), turn, F.lit(False)))
+    as_outside = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda block: part(block, F.pmod(place, rounds), F.lit(True)))
+    whole = F.array(part(F.lit(0).cast("long"), F.lit(0).cast("long"), F.col("outside")))
+    places = F.when(F.col("n") <= size, whole).when(F.col("outside"), F.concat(as_member, as_outside)).otherwise(as_member)
+    return members.withColumn("place", F.explode(places)).select("bucket", "place.part", "set", "component", "sketch", "place.outside")
 
 
 def likely_clusters(sets: DataFrame) -> DataFrame:
@@ -164,9 +190,7 @@ def likely_clusters(sets: DataFrame) -> DataFrame:
 
     First, in each band's bucket, every set is linked to the two with the smallest and largest number, which joins
     most similar sets with few links.  Buckets whose members are then still apart, such as those
-    of many texts from one template, are searched for every link that would join them.  Buckets of
-    more than ``WIDE`` sets are divided by each further band before that: at the threshold, two sets share fewer
-    than two bands 3 times in a million.
+    of many texts from one template, are searched for every link that would join them, whatever their size.
     """
     members = sets.where("bands is not null").select("set", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
@@ -177,18 +201,13 @@ def likely_clusters(sets: DataFrame) -> DataFrame:
     first = components(seen.where(_agreeing("sketch_a", "sketch_b") >= AGREEING).select("a", "b"))
 
     placed = sets.where("bands is not null").join(first.withColumnRenamed("node", "set"), "set", "left")
-    placed = placed.select("set", F.coalesce("component", "set").alias("component"), F.posexplode("bands").alias("place", "bucket"))
-    # Among up to three sets, the links to the ends are all there are.
-    apart = checkpointed(_open_buckets(placed, tested=3))
+    placed = placed.select("set", F.coalesce("component", "set").alias("component"), F.explode("bands").alias("bucket"))
+    apart = checkpointed(_open_buckets(placed))
     if apart.isEmpty():
         return first
-    small = apart.where(F.col("n") <= WIDE).select("bucket", "set", "component")
-    wide = apart.where(F.col("n") > WIDE).join(sets.select("set", "bands"), "set")
-    further = F.explode(F.slice("bands", F.col("place") + 2, BANDS))
-    divided = wide.select("set", "component", "bucket", further.alias("further")).select("set", "component", F.xxhash64("bucket", "further").alias("bucket"))
-    searched = small.unionByName(_open_buckets(divided, tested=1).select("bucket", "set", "component")).join(sketch, "set")
-    buckets = searched.groupBy("bucket").agg(F.collect_list(F.struct("set", "component", "sketch")).alias("members")).select("members")
-    more = map_texts(buckets, _joining_links, "a long, b long")
+    parts = _in_parts(apart.join(sketch, "set"), WIDE).groupBy("bucket", "part")
+    searched = parts.agg(F.collect_list(F.struct("set", "component", "sketch", "outside")).alias("members")).select("members")
+    more = map_texts(searched, _joining_links, "a long, b long")
     return components(first.toDF("a", "b").unionByName(more))
 
 
