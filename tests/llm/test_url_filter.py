@@ -88,6 +88,16 @@ def test_models_equal_plain_counts(spark):
         assert r["log_ratio"] == pytest.approx(expected(urls[r["id"]][0]))
 
 
+def test_each_fold_is_scored_by_models_of_the_others(spark):
+    # Made-up addresses.
+    urls = [("news.com/a", True, 0), ("news.org/bb", True, 1), ("win.biz/now", False, 0), ("win.net/a", False, 1), ("winnews.com/", None, None)]
+    rows = log_ratios(spark.createDataFrame([(i, *u) for i, u in enumerate(urls)], "id long, url string, accepted boolean, fold int"), 2).collect()
+    assert len(rows) == len(urls)
+    for r in rows:
+        url, _, fold = urls[r["id"]]
+        assert r["log_ratio"] == pytest.approx(plain_ratios([u[:2] for u in urls if u[1] is not None and (fold is None or u[2] != fold)])(url))
+
+
 def test_odd_urls(spark):
     # Made-up addresses.
     urls = [None, "", "no scheme", "://", "http://", "HTTP://A.ORG/fr/x?y#z", "http://net", "http://NET/", "http://fakenet/", "http://x.net?a/b", "a://b://c.net/d", "http://org/fr/é\n/𝒳", "http://example.com/de", "x" * 5000 + "://é.net/" + "y" * 20_000]
