@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollgate.operators.conform import Contract, derive_partitions
 from tollgate.plans import taxi
-from tollgate.session import checkpointed
+from tollgate.session import checkpointed, write_unsorted
 from tollgate.sources import landing as L
 from tollgate.sources.tables import checked_broadcast
 
@@ -65,6 +65,7 @@ def batch_files(batch: DataFrame) -> list[LandedFile]:
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Replace this micro-batch's partitions of the table at ``path``."""
+    write_unsorted(df.sparkSession)
     (
         df.withColumn(BATCH_COL, F.lit(batch_id))
         .write.mode("overwrite")
